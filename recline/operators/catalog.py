@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recline.session import cut_lineage
+
 def _order():
     return F.struct("file", "line_no")
 
@@ -85,17 +87,17 @@ def resolve_alias_chains(resolved: DataFrame) -> DataFrame:
                 F.when(F.col("dst").isNull(), 0).otherwise(1).alias("hops"))
     state = state.join(sources, "p", "left") \
         .select("artist_id", "p", "hops", F.coalesce("p_done", F.lit(True)).alias("done"))
-    state = state.checkpoint()
+    state = cut_lineage(state)
     running = state.filter(~F.col("done")).count()
     while running:
         ahead = state.select(F.col("artist_id").alias("p"), F.col("p").alias("p2"),
                              F.col("hops").alias("h2"), F.col("done").alias("d2"))
-        step = state.join(ahead, "p", "left").select(
+        step = cut_lineage(state.join(ahead, "p", "left").select(
             "artist_id",
             F.when(F.col("done"), F.col("p")).otherwise(F.col("p2")).alias("p"),
             F.when(F.col("done"), F.col("hops")).otherwise(F.col("hops") + F.col("h2")).alias("hops"),
             F.when(F.col("done"), F.lit(True)).otherwise(F.col("d2")).alias("done"),
-        ).checkpoint()
+        ))
         still = step.filter(~F.col("done")).count()
         state = step
         if still == running:

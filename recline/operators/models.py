@@ -12,6 +12,7 @@ Training uses ``pyspark.ml.recommendation.ALS`` with implicit preferences
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from recline.sources.tables import exists, is_complete
 
 FACTOR_COLUMNS = ["model", "side", "id", "features"]
 
+log = logging.getLogger(__name__)
+
 
 class ModelNotFoundError(LookupError):
     """No complete model is stored under the requested name."""
@@ -90,11 +93,13 @@ def model_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/models/{check_model_name(name)}"
 
 
-def save_model(model: FactorModel, root: str, name: str | None = None) -> str:
+def save_model(model: FactorModel, root: str, name: str | None = None,
+               started: float | None = None) -> str:
     """Store both sides under ``<root>/models/<name>``; refuse to overwrite.
 
     The ``_model`` marker is written after both sides, so readers see either
-    a complete model or none.
+    a complete model or none. With ``started`` (a ``time.monotonic()``
+    reading) the marker also records the seconds spent up to the save.
     """
     spark = model.users.sparkSession
     name = check_model_name(name or model.name)
@@ -105,8 +110,11 @@ def save_model(model: FactorModel, root: str, name: str | None = None) -> str:
         .write.mode("errorifexists").parquet(f"{path}/user")
     model.artists.select(F.col("id").cast("int").alias("id"), "features") \
         .write.mode("errorifexists").parquet(f"{path}/artist")
-    spark.createDataFrame([(name,)], "name string").coalesce(1) \
+    elapsed = None if started is None else time.monotonic() - started
+    spark.createDataFrame([(name, elapsed)], "name string, elapsed_seconds double").coalesce(1) \
         .write.mode("errorifexists").json(f"{path}/_model")
+    if elapsed is not None:
+        log.info("model %r trained and saved in %.1f seconds", name, elapsed)
     return path
 
 
@@ -125,14 +133,20 @@ def train_implicit(plays: DataFrame, rank: int = 10, iterations: int = 5, reg: f
 
     Every parameter is set explicitly: Spark's own defaults are explicit
     feedback, 10 iterations and 0.1 regularisation.
+
+    Each ALS iteration solves the item side and then the user side, so only
+    the side solved last is exactly optimal for the other. The objective is
+    symmetric in users and artists, so artists are given to ALS as its
+    "users": the final half-step then solves every artist vector exactly,
+    given the user vectors.
     """
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, alpha=alpha, seed=seed,
-              implicitPrefs=True, userCol="user_id", itemCol="artist_id", ratingCol="plays",
+              implicitPrefs=True, userCol="artist_id", itemCol="user_id", ratingCol="plays",
               nonnegative=False, coldStartStrategy="drop")
     if blocks:
         als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     fitted = als.fit(plays.select("user_id", "artist_id", "plays"))
-    return FactorModel(name, fitted.userFactors, fitted.itemFactors)
+    return FactorModel(name, fitted.itemFactors, fitted.userFactors)
 
 
 def timed_train(plays: DataFrame, **kwargs) -> tuple[FactorModel, float]:
@@ -179,9 +193,12 @@ def coverage(plays: DataFrame, user_factors: DataFrame, artist_factors: DataFram
 
 
 def normal_equation_residuals(plays: DataFrame, model: FactorModel, alpha: float = 1.0,
-                              reg: float = 0.01) -> DataFrame:
+                              reg: float = 0.01, side: str = "user") -> DataFrame:
     """How far each user vector is from its implicit least-squares solution.
 
+    ``side='artist'`` checks the artist vectors against the user vectors
+    instead (the result's id column is then still named ``user_id``).
+
     For user u with rows (artist vector y, plays r), n rows in all:
     ``A = Y'Y + sum(alpha r y y') + reg n I`` and ``b = sum((1 + alpha r) y)``;
     the residual is ``|A x - b| / |b|``. The per-user sums of ``y y'`` are
@@ -189,6 +206,13 @@ def normal_equation_residuals(plays: DataFrame, model: FactorModel, alpha: float
     user with very many rows is summed in parallel; ``Y'Y`` is one global
     aggregate of rank^2 numbers.
     """
+    if side == "artist":
+        flipped = FactorModel(model.name, model.artists, model.users)
+        swapped = plays.select(F.col("artist_id").alias("user_id"),
+                               F.col("user_id").alias("artist_id"), "plays")
+        return normal_equation_residuals(swapped, flipped, alpha, reg, "user")
+    if side != "user":
+        raise ValueError("side must be 'user' or 'artist'")
     artists = model.artists.filter(usable(F.col("features"))) \
         .select(F.col("id").cast("int").alias("artist_id"), F.col("features").alias("y"))
     users = model.users.filter(usable(F.col("features"))) \

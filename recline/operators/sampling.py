@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recline.session import cut_lineage
+
 from recline.functions.keys import line_key, line_uniform, uniform
 
 PREVIEW_CAP = 100
@@ -95,9 +97,9 @@ def smallest_by(df: DataFrame, n: int, order: list) -> DataFrame:
     if n <= TOP_N_MERGE_LIMIT:
         return df.orderBy(*order).limit(n)
     cols = df.columns
-    ranked = df.orderBy(*order).select(
+    ranked = cut_lineage(df.orderBy(*order).select(
         *cols, F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_id")).checkpoint()
+        F.monotonically_increasing_id().alias("_id")))
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -137,7 +139,7 @@ def sample_exact_with_replacement(df: DataFrame, n: int = 10, seed: int = 0) ->
         copies = _with_copies(df, rate, salt)
         copies = copies.withColumn(
             "_u", uniform(salt, F.concat_ws(":", line_key(), F.col("_copy").cast("string"))))
-        copies = copies.checkpoint()
+        copies = cut_lineage(copies)
         if copies.count() >= n:
             return smallest_by(copies, n, ["_u", "file", "line_no", "_copy"]).select(*cols)
         attempt += 1

@@ -8,6 +8,7 @@ from the session and never invents a machine-local folder on its own.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "recline",
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -42,13 +44,17 @@ def build_session(master: str = "local[*]", app_name: str = "recline",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is absent: writing to a folder that only one
-    machine can see would lose data as soon as an executor moves.
+    On a cluster an unset value is an error: a folder that only one machine
+    can see would lose data as soon as an executor moves. A local-mode
+    session (one machine, as in tests) without the setting gets a fresh
+    folder of its own.
     """
     value = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that all executors share")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder that all executors share")
+        value = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="recline-"))
     return value.rstrip("/")
 
 
@@ -72,3 +78,9 @@ def stable_dir(spark: SparkSession, job: str, key: str) -> str:
     """A folder below the shared folder that is the same for every run with ``key``."""
     digest = uuid.uuid5(uuid.NAMESPACE_URL, key).hex
     return f"{shared_dir(spark)}/recline/{job}/{digest}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared folder (``checkpoint``) and return the copy."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

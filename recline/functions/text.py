@@ -1,7 +1,9 @@
 """Column expressions for reading dirty delimited text.
 
 All of these are built-in Spark SQL expressions, so they run inside
-whole-stage code generation; no Python runs per row.
+whole-stage code generation; no Python runs per row. Patterns are anchored
+at the true end of input: Java's ``$`` would also match before a trailing
+line break.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ MISSING_TOKEN = r"\?|[+-]?NaN"
 
 def int32(token: Column) -> Column:
     """The token as an INT when it is a well-formed integer within 32 bits, else NULL."""
-    return F.when(token.rlike(f"^{INT_TOKEN}$"), token.try_cast("int"))
+    return F.when(token.rlike(rf"^{INT_TOKEN}\z"), token.try_cast("int"))
 
 
 def is_int32(token: Column) -> Column:
@@ -29,7 +31,7 @@ def is_int32(token: Column) -> Column:
 
 def strip_trailing(text: Column, delimiter: str) -> Column:
     """Drop trailing empty fields, as a split that discards them would."""
-    return F.regexp_replace(text, f"(?:{_escape(delimiter)})+$", "")
+    return F.regexp_replace(text, rf"(?:{_escape(delimiter)})+\z", "")
 
 
 def trim_control(text: Column) -> Column:
@@ -37,12 +39,12 @@ def trim_control(text: Column) -> Column:
 
     Spark's own ``trim`` removes spaces only.
     """
-    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def optional_double(token: Column) -> Column:
     """A score field: NULL for a missing spelling, otherwise the decimal value."""
-    return F.when(token.rlike(f"^(?:{MISSING_TOKEN})$"), F.lit(None).cast("double")) \
+    return F.when(token.rlike(rf"^(?:{MISSING_TOKEN})\z"), F.lit(None).cast("double")) \
         .otherwise(token.try_cast("double"))
 
 

@@ -35,8 +35,8 @@ ALIAS_COLUMNS = ["file", "line_no", "artist_id", "canonical_id"]
 _SCORE = f"(?:{MISSING_TOKEN}|{DECIMAL_TOKEN})"
 # A well-formed linkage record once trailing empty fields are gone: two ids,
 # nine scores, a true/false flag in any case, then anything (ignored).
-_LINKAGE_SHAPE = rf"^{INT_TOKEN},{INT_TOKEN}(?:,{_SCORE}){{{N_SCORES}}},(?i:true|false)(?:,.*)?$"
-_PLAY_SHAPE = rf"^{INT_TOKEN} {INT_TOKEN} {INT_TOKEN}$"
+_LINKAGE_SHAPE = rf"^{INT_TOKEN},{INT_TOKEN}(?:,{_SCORE}){{{N_SCORES}}},(?i:true|false)(?:,.*)?\z"
+_PLAY_SHAPE = rf"^{INT_TOKEN} {INT_TOKEN} {INT_TOKEN}\z"
 
 
 def _case(*branches: tuple[Column, str]) -> Column:
@@ -72,7 +72,7 @@ def classify_linkage(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFrame
         (F.col("line").contains(marker), "header line"),
         (F.col("line") == "", "blank line"),
         (F.size(fields) < 12, "fewer than twelve fields"),
-        (~F.get(fields, 0).rlike(f"^{INT_TOKEN}$") | ~F.get(fields, 1).rlike(f"^{INT_TOKEN}$"),
+        (~F.get(fields, 0).rlike(rf"^{INT_TOKEN}\z") | ~F.get(fields, 1).rlike(rf"^{INT_TOKEN}\z"),
          "id is not an integer"),
         (id1.isNull() | id2.isNull(), "id beyond 32 bits"),
         (~F.lower(F.get(fields, 11)).isin("true", "false"), "match flag is not true or false"),
@@ -90,7 +90,7 @@ def classify_linkage(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFrame
 
 def classify_plays(lines: DataFrame) -> DataFrame:
     """Classify ``user artist count`` lines; trailing spaces are ignored."""
-    body = F.regexp_replace(F.col("line"), " +$", "")
+    body = F.regexp_replace(F.col("line"), r" +\z", "")
     fields = F.split(body, " ")
     user_id, artist_id, count = (int32(F.get(fields, i)) for i in range(3))
     shape_ok = body.rlike(_PLAY_SHAPE)

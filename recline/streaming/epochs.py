@@ -32,6 +32,10 @@ class EpochLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest = f"{self.root}/_epochs"
+        if not exists(spark, self.manifest):
+            # An empty commit creates the manifest, so readers inside a
+            # micro-batch never probe a missing folder.
+            spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").json(self.manifest)
 
     def _listed(self) -> DataFrame | None:
         if not exists(self.spark, self.manifest):

@@ -102,7 +102,7 @@ def save_model(model: FactorModel, root: str, name: str | None = None,
     reading) the marker also records the seconds spent up to the save.
     """
     spark = model.users.sparkSession
-    name = check_model_name(name or model.name)
+    name = check_model_name(model.name if name is None else name)
     path = model_path(root, name)
     if exists(spark, path):
         raise FileExistsError(f"model {name!r} already exists at {path}")

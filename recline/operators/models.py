@@ -223,15 +223,19 @@ def normal_equation_residuals(plays: DataFrame, model: FactorModel, alpha: float
         return plays.sparkSession.createDataFrame([], "user_id int, rows long, residual double")
     yty = [float(v) for v in gram["s"]]
     rank = int(round(len(yty) ** 0.5))
-    rows = plays.select("user_id", "artist_id", "plays").join(artists, "artist_id") \
-        .join(users.select("user_id"), "user_id", "left_semi")
-    weight = F.lit(float(alpha)) * F.col("plays")
+    # y y' depends on the artist only, so repeated (user, artist) rows are
+    # summed first: n rows with total plays R add alpha R y y' to A and
+    # (n + alpha R) y to b.
+    pairs = plays.groupBy("user_id", "artist_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("plays").alias("r"))
+    rows = pairs.join(artists, "artist_id").join(users.select("user_id"), "user_id", "left_semi")
+    weight = F.lit(float(alpha)) * F.col("r")
     sums = rows.select(
-        "user_id",
+        "user_id", "n",
         array_to_vector(scaled_outer(F.col("y"), weight)).alias("m"),
-        array_to_vector(scaled(F.col("y"), F.lit(1.0) + weight)).alias("b"),
+        array_to_vector(scaled(F.col("y"), F.col("n") + weight)).alias("b"),
     ).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("n").alias("rows"),
         Summarizer.sum(F.col("m")).alias("m"),
         Summarizer.sum(F.col("b")).alias("b"),
     ).select("user_id", "rows", vector_to_array("m").alias("m"), vector_to_array("b").alias("b"))

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recline.functions.text import (
-    DECIMAL_TOKEN, INT_TOKEN, MISSING_TOKEN, int32, is_int32, optional_double,
-    strip_trailing, trim_control,
+    DECIMAL_TOKEN, INT_TOKEN, MISSING_TOKEN, int32, is_int32, strip_trailing, trim_control,
 )
 
 KEPT, SKIPPED, MALFORMED = "kept", "skipped", "malformed"
@@ -58,55 +57,70 @@ def classify_linkage(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFrame
     lines split on commas without quoting, after trailing empty fields are
     dropped; fields beyond the twelfth are ignored. ``?`` and ``NaN`` scores
     become NULL, so one spelling of missing remains.
+
+    One regular expression validates the shape of the whole line, so the
+    fields are then cast without further checks. The split runs once per
+    line: it is a column of its own, and Catalyst does not copy a costly
+    expression into every place that reads it.
     """
-    body = strip_trailing(F.col("line"), ",")
-    fields = F.split(body, ",")
-    id1 = int32(F.get(fields, 0))
-    id2 = int32(F.get(fields, 1))
-    status = _case(
-        (F.col("line").contains(marker), SKIPPED),
-        (~body.rlike(_LINKAGE_SHAPE), MALFORMED),
-        (id1.isNull() | id2.isNull(), MALFORMED),
-    ).otherwise(F.lit(KEPT))
+    staged = lines.select("file", "line_no", "line",
+                          strip_trailing(F.col("line"), ",").alias("_body"))
+    staged = staged.select("*", F.split("_body", ",").alias("_f"),
+                           F.col("line").contains(marker).alias("_header"),
+                           F.col("_body").rlike(_LINKAGE_SHAPE).alias("_shape"))
+    staged = staged.select("*", F.get("_f", 0).try_cast("int").alias("id1"),
+                           F.get("_f", 1).try_cast("int").alias("id2"))
+    f = F.col("_f")
+    status = F.when(F.col("_header"), F.lit(SKIPPED)) \
+        .when(~F.col("_shape") | F.col("id1").isNull() | F.col("id2").isNull(), F.lit(MALFORMED)) \
+        .otherwise(F.lit(KEPT))
     reason = _case(
-        (F.col("line").contains(marker), "header line"),
+        (F.col("_header"), "header line"),
         (F.col("line") == "", "blank line"),
-        (F.size(fields) < 12, "fewer than twelve fields"),
-        (~F.get(fields, 0).rlike(rf"^{INT_TOKEN}\z") | ~F.get(fields, 1).rlike(rf"^{INT_TOKEN}\z"),
+        (F.size(f) < 12, "fewer than twelve fields"),
+        (~F.get(f, 0).rlike(rf"^{INT_TOKEN}\z") | ~F.get(f, 1).rlike(rf"^{INT_TOKEN}\z"),
          "id is not an integer"),
-        (id1.isNull() | id2.isNull(), "id beyond 32 bits"),
-        (~F.lower(F.get(fields, 11)).isin("true", "false"), "match flag is not true or false"),
+        (F.col("_shape"), "id beyond 32 bits"),
+        (~F.lower(F.get(f, 11)).isin("true", "false"), "match flag is not true or false"),
     ).otherwise(F.lit("score is not a number"))
-    scores = F.transform(F.slice(fields, 3, N_SCORES), optional_double)
-    return lines.select(
+    scores = F.transform(F.slice(f, 3, N_SCORES), _score_value)
+    return staged.select(
         "file", "line_no", "line",
         status.alias("status"),
         F.when(status != KEPT, reason).alias("reason"),
-        id1.alias("id1"), id2.alias("id2"),
+        "id1", "id2",
         scores.alias("scores"),
-        (F.lower(F.get(fields, 11)) == "true").alias("matched"),
+        (F.lower(F.get(f, 11)) == "true").alias("matched"),
     )
 
 
+def _score_value(token: Column) -> Column:
+    """A score field of a line whose shape is valid: NULL for '?' or NaN, else the number."""
+    return F.when((token == "?") | token.endswith("NaN"), F.lit(None).cast("double")) \
+        .otherwise(token.try_cast("double"))
+
+
 def classify_plays(lines: DataFrame) -> DataFrame:
     """Classify ``user artist count`` lines; trailing spaces are ignored."""
-    body = F.regexp_replace(F.col("line"), r" +\z", "")
-    fields = F.split(body, " ")
-    user_id, artist_id, count = (int32(F.get(fields, i)) for i in range(3))
-    shape_ok = body.rlike(_PLAY_SHAPE)
-    in_range = user_id.isNotNull() & artist_id.isNotNull() & count.isNotNull()
-    status = F.when(shape_ok & in_range, F.lit(KEPT)).otherwise(F.lit(MALFORMED))
+    staged = lines.select("file", "line_no", "line",
+                          F.regexp_replace(F.col("line"), r" +\z", "").alias("_body"))
+    staged = staged.select("*", F.split("_body", " ").alias("_f"),
+                           F.col("_body").rlike(_PLAY_SHAPE).alias("_shape"))
+    staged = staged.select("*", *[F.get("_f", i).try_cast("int").alias(c)
+                                  for i, c in enumerate(["user_id", "artist_id", "_count"])])
+    in_range = F.col("user_id").isNotNull() & F.col("artist_id").isNotNull() & F.col("_count").isNotNull()
+    status = F.when(F.col("_shape") & in_range, F.lit(KEPT)).otherwise(F.lit(MALFORMED))
     reason = _case(
         (F.col("line") == "", "blank line"),
-        (F.size(fields) != 3, "not three space-separated fields"),
-        (~shape_ok, "field is not an integer"),
+        (F.size("_f") != 3, "not three space-separated fields"),
+        (~F.col("_shape"), "field is not an integer"),
     ).otherwise(F.lit("value beyond 32 bits"))
-    return lines.select(
+    return staged.select(
         "file", "line_no", "line",
         status.alias("status"),
         F.when(status != KEPT, reason).alias("reason"),
-        user_id.alias("user_id"), artist_id.alias("artist_id"),
-        count.cast("double").alias("plays"),
+        "user_id", "artist_id",
+        F.col("_count").cast("double").alias("plays"),
     )
 
 

@@ -55,17 +55,25 @@ def _poisson_cdf(rate: float) -> list[float]:
 
 
 def _with_copies(df: DataFrame, fraction: float, seed) -> DataFrame:
-    """Rows repeated K times, K ~ Poisson(fraction) fixed by the row key; adds ``_copy``."""
+    """Rows repeated K times, K ~ Poisson(fraction) fixed by the row key; adds ``_copy``.
+
+    Rows whose draw falls below P(K = 0) are dropped by one comparison before
+    K is looked up in the cumulative table, so the table lookup (which
+    evaluates the keyed draw once per table entry) only runs on rows that
+    are drawn at least once.
+    """
     if fraction > 1000:
         # Far beyond one copy per row the Poisson table grows long; every row
         # then gets a generous fixed number of copies and the caller's keyed
         # order decides which of them are drawn.
         copies = F.lit(int(math.ceil(fraction + 6 * math.sqrt(fraction) + 10)))
+        drawn = df
     else:
-        cdf = F.array(*[F.lit(c) for c in _poisson_cdf(float(fraction))])
+        table = _poisson_cdf(float(fraction))
         u = line_uniform(seed)
-        copies = F.size(F.filter(cdf, lambda c: c <= u))
-    return df.withColumn("_copies", copies).filter(F.col("_copies") > 0) \
+        drawn = df.filter(u >= F.lit(table[0]))
+        copies = F.size(F.filter(F.array(*[F.lit(c) for c in table]), lambda c: c <= u))
+    return drawn.withColumn("_copies", copies).filter(F.col("_copies") > 0) \
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))) \
         .drop("_copies")
 

@@ -292,3 +292,19 @@ def incremental_profile(spark: SparkSession, folder: str, name: str = "incoming"
     fresh.write.mode("append").parquet(archive)
     stored = spark.read.schema(base.schema).parquet(archive)
     return profiling.merge_profiles(stored)
+
+
+def score_histogram(spark: SparkSession, folder: str, buckets: int = 10) -> DataFrame:
+    """Distribution of each score position over equal-width buckets of [0, 1].
+
+    One row per (position, bucket) that holds values; bucket b covers
+    [b / buckets, (b + 1) / buckets), the last bucket includes 1, and values
+    outside [0, 1] fall into the nearest end bucket. Missing values are not
+    counted (``profile_scores`` reports them).
+    """
+    cells = profiling.score_cells(Inputs(spark, folder).linkage()).filter(F.col("value").isNotNull())
+    bucket = F.least(F.greatest(F.floor(F.col("value") * buckets), F.lit(0)), F.lit(buckets - 1))
+    return cells.groupBy("position", bucket.cast("int").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("values"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+

@@ -471,3 +471,37 @@ def input_line_report(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def user_play_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user of the prepared plays: rows, distinct artists, total plays, and the
+    share of all prepared rows the user holds (to spot users that dominate the data).
+
+    Rows are first reduced per (user, artist), so the distinct count works on pairs.
+    """
+    plays = prepare_plays(spark, folder)
+    pairs = plays.groupBy("user_id", "artist_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("plays").alias("plays"))
+    users = pairs.groupBy("user_id").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("artists"),
+        F.sum("plays").alias("plays"), F.max("plays").alias("top_artist_plays"))
+    total = plays.count()
+    return users.select("user_id", "rows", "artists", "plays", "top_artist_plays",
+                        (F.col("rows") / F.lit(max(total, 1))).alias("row_share"))
+
+
+def input_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every malformed line of the four inputs with its source and the reason it failed."""
+    inputs = Inputs(spark, folder)
+    sources = [
+        ("linkage", parsing.classify_linkage(inputs.linkage_lines())),
+        ("plays", parsing.classify_plays(inputs.play_lines())),
+        ("artists", parsing.classify_artists(inputs.artist_lines())),
+        ("aliases", parsing.classify_aliases(inputs.alias_lines())),
+    ]
+    parts = [parsing.quarantine_rows(c).select(F.lit(name).alias("source"), "*") for name, c in sources]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+

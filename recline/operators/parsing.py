@@ -50,6 +50,26 @@ def drop_headers(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
     return lines.filter(~F.col("line").contains(marker))
 
 
+def mark_missing(df: DataFrame, columns: list[str], token: str = "?") -> DataFrame:
+    """Turn string columns into doubles, with ``token`` (and NaN) as the missing value.
+
+    Any other text that is not a decimal number fails the job, an empty
+    field included: an empty field is an error, not a missing value.
+    """
+    out = []
+    for c in df.columns:
+        if c not in columns:
+            out.append(F.col(c))
+            continue
+        x = F.col(c)
+        value = F.when((x == F.lit(token)) | x.rlike(rf"^[+-]?NaN\z"), F.lit(None).cast("double")) \
+            .when(x.rlike(rf"^{DECIMAL_TOKEN}\z"), x.try_cast("double")) \
+            .otherwise(F.raise_error(F.concat(F.lit(f"not a number in {c}: '"), x, F.lit("'")))
+                       .cast("double"))
+        out.append(value.alias(c))
+    return df.select(*out)
+
+
 def classify_linkage(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
     """Classify linkage CSV lines and parse the kept ones.
 

@@ -119,6 +119,22 @@ def write_plays_text(spark: SparkSession, folder: str, out: str | None = None) -
     return stored
 
 
+def plays_json(plays: DataFrame) -> DataFrame:
+    """Each play row as ``{user, product, rating}`` (the rating is the play count)."""
+    doc = F.struct(F.col("user_id").alias("user"), F.col("artist_id").alias("product"),
+                   F.col("plays").alias("rating"))
+    return plays.select("file", "line_no", F.to_json(doc).alias("json"))
+
+
+def export_plays_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Prepared plays as ``{user, product, rating}`` JSON lines."""
+    out = out or run_dir(spark, "export_plays_json")
+    plays_json(prepare_plays(spark, folder)).write.mode("errorifexists").parquet(f"{out}/table")
+    stored = spark.read.parquet(f"{out}/table")
+    write_json_lines(stored, f"{out}/json")
+    return stored
+
+
 # ---------------------------------------------------------------- catalog
 
 def resolve_aliases(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,3 +79,11 @@ def test_quarantine_agrees_with_line_report(spark, medium):
     assert {k: v for k, v in malformed.items() if v} == quarantined
     totals = report.agg(F.sum("lines"), F.sum(F.col("kept") + F.col("skipped") + F.col("malformed"))).first()
     assert totals[0] == totals[1]
+
+
+def test_plays_json_shape(spark, small, tmp_path):
+    out = str(tmp_path / "pj")
+    exported = music.export_plays_json(spark, small, out=out)
+    doc = json.loads(exported.first()["json"])
+    assert set(doc) == {"user", "product", "rating"}
+    assert spark.read.json(f"{out}/json").count() == music.prepare_plays(spark, small).count()

@@ -92,3 +92,20 @@ def test_coverage_counts(spark, medium):
     assert "half_saved" not in rows and {"baseline", "trial_rank5", "diverged"} <= set(rows)
     for r in rows.values():
         assert r["covered_users"] <= r["users"] and r["covered_rows"] <= r["rows"]
+
+
+def test_blocked_scores_agree_with_als_model(spark, planted):
+    from pyspark.ml.recommendation import ALS
+    plays, _ = planted
+    fitted = ALS(rank=4, maxIter=3, regParam=0.01, alpha=1.0, seed=3, implicitPrefs=True,
+                 userCol="user_id", itemCol="artist_id", ratingCol="plays").fit(plays)
+    theirs = {r["user_id"]: [x["rating"] for x in r["recommendations"]]
+              for r in fitted.recommendForAllUsers(3).collect()}
+    ours = {}
+    for r in ranking.top_scored(fitted.userFactors, fitted.itemFactors, 3).orderBy("user_id", "rank").collect():
+        ours.setdefault(r["user_id"], []).append(r["score"])
+    assert ours.keys() == theirs.keys()
+    # Identical artists tie exactly, so ids may differ; the score at every rank may not
+    # (Spark's scores are single precision).
+    for u in ours:
+        assert ours[u] == pytest.approx(theirs[u], rel=1e-5, abs=1e-6)

@@ -102,3 +102,12 @@ def test_plays_malformed(spark, bad):
 def test_unknown_mode_rejected(spark):
     with pytest.raises(ValueError):
         parsing.parse_plays(lines_df(spark, ["1 2 3"]), "loose")
+
+
+def test_mark_missing(spark):
+    df = spark.createDataFrame([("a", "?"), ("b", "0.25"), ("c", "NaN")], "k string, v string")
+    got = {r["k"]: r["v"] for r in parsing.mark_missing(df, ["v"]).collect()}
+    assert got == {"a": None, "b": 0.25, "c": None}
+    for bad in ["", " 1", "x"]:
+        with pytest.raises(PySparkException):
+            parsing.mark_missing(spark.createDataFrame([(bad,)], "v string"), ["v"]).collect()

@@ -36,6 +36,10 @@ class EpochLog:
             # An empty commit creates the manifest, so readers inside a
             # micro-batch never probe a missing folder.
             spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").json(self.manifest)
+        # Epochs committed so far. Read once: a batch can only run again after
+        # a restart, and a restart builds a new log from the manifest.
+        listed = self._listed()
+        self._done = {r["epoch"] for r in listed.select("epoch").collect()} if listed is not None else set()
 
     def _listed(self) -> DataFrame | None:
         if not exists(self.spark, self.manifest):
@@ -45,8 +49,7 @@ class EpochLog:
         return rows.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1).drop("_n")
 
     def has(self, epoch: int) -> bool:
-        listed = self._listed()
-        return listed is not None and listed.filter(F.col("epoch") == epoch).limit(1).count() > 0
+        return epoch in self._done
 
     def paths(self) -> list[str]:
         listed = self._listed()
@@ -62,6 +65,7 @@ class EpochLog:
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
         self.spark.createDataFrame([(int(epoch), path, time.time())], MANIFEST_SCHEMA) \
             .coalesce(1).write.mode("append").json(self.manifest)
+        self._done.add(int(epoch))
 
     def read(self, schema, name: str = "data") -> DataFrame:
         """Union of all listed epochs' outputs (empty with ``schema`` when none)."""

@@ -370,6 +370,28 @@ def recommend_top_n(spark: SparkSession, folder: str, model: str = "baseline", n
     return ranking.top_scored(user_side, fm.artists, n)
 
 
+def model_agreement(spark: SparkSession, folder: str, first: str = "baseline",
+                    second: str = "trial_rank5", n: int = 10) -> DataFrame:
+    """How far two saved models agree: per user with a usable vector in both,
+    the overlap of their top-n artists and the Jaccard index of the two lists."""
+    a = saved_model(spark, folder, first)
+    b = saved_model(spark, folder, second)
+    common = a.users.select("id").join(b.users.select("id"), "id", "left_semi")
+    top_a = ranking.top_scored(a.users.join(common, "id", "left_semi"), a.artists, n) \
+        .select("user_id", "artist_id")
+    top_b = ranking.top_scored(b.users.join(common, "id", "left_semi"), b.artists, n) \
+        .select("user_id", "artist_id")
+    sizes_a = top_a.groupBy("user_id").agg(F.count(F.lit(1)).alias("first_n"))
+    sizes_b = top_b.groupBy("user_id").agg(F.count(F.lit(1)).alias("second_n"))
+    shared = top_a.join(top_b, ["user_id", "artist_id"]).groupBy("user_id") \
+        .agg(F.count(F.lit(1)).alias("overlap"))
+    out = sizes_a.join(sizes_b, "user_id").join(shared, "user_id", "left") \
+        .withColumn("overlap", F.coalesce("overlap", F.lit(0)).cast("long"))
+    return out.select(
+        "user_id", "first_n", "second_n", "overlap",
+        (F.col("overlap") / (F.col("first_n") + F.col("second_n") - F.col("overlap"))).alias("jaccard"))
+
+
 def _plays_users(plays: DataFrame, users) -> DataFrame:
     wanted = _user_list(users)
     return plays if wanted is None else plays.filter(F.col("user_id").isin(wanted))

@@ -42,11 +42,5 @@ def trim_control(text: Column) -> Column:
     return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
-def optional_double(token: Column) -> Column:
-    """A score field: NULL for a missing spelling, otherwise the decimal value."""
-    return F.when(token.rlike(rf"^(?:{MISSING_TOKEN})\z"), F.lit(None).cast("double")) \
-        .otherwise(token.try_cast("double"))
-
-
 def _escape(delimiter: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in delimiter)

@@ -87,3 +87,22 @@ def test_plays_json_shape(spark, small, tmp_path):
     doc = json.loads(exported.first()["json"])
     assert set(doc) == {"user", "product", "rating"}
     assert spark.read.json(f"{out}/json").count() == music.prepare_plays(spark, small).count()
+
+
+def test_text_reader_numbers_lines_across_splits(spark, tmp_path):
+    folder = tmp_path / "big"
+    folder.mkdir()
+    texts = {"a.txt": [f"{i} {i % 7} {i % 5 + 1}" for i in range(3000)],
+             "b.txt": [f"line {i}" for i in range(1200)], "c.txt": ["only"]}
+    for name, rows in texts.items():
+        (folder / name).write_text("\n".join(rows) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        df = read_text_lines(spark, str(folder))
+        assert df.rdd.getNumPartitions() > 5
+        got = {(r["file"], r["line_no"]): r["line"] for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = {(name, i + 1): text for name, rows in texts.items() for i, text in enumerate(rows)}
+    assert got == want

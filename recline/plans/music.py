@@ -487,30 +487,6 @@ def recommend_with_trained_model(spark: SparkSession, folder: str, n: int = 10,
     return ranking.top_scored(model.users, model.artists, n)
 
 
-# ---------------------------------------------------------------- validation report
-
-def input_line_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per source and file: lines, kept, skipped by rule, and malformed."""
-    inputs = Inputs(spark, folder)
-    sources = [
-        ("linkage", parsing.classify_linkage(inputs.linkage_lines())),
-        ("plays", parsing.classify_plays(inputs.play_lines())),
-        ("artists", parsing.classify_artists(inputs.artist_lines())),
-        ("aliases", parsing.classify_aliases(inputs.alias_lines())),
-    ]
-    parts = [c.groupBy("file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("status") == parsing.KEPT).alias("kept"),
-        F.count_if(F.col("status") == parsing.SKIPPED).alias("skipped"),
-        F.count_if(F.col("status") == parsing.MALFORMED).alias("malformed"),
-    ).select(F.lit(name).alias("source"), "file", "lines", "kept", "skipped", "malformed")
-        for name, c in sources]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def user_play_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per user of the prepared plays: rows, distinct artists, total plays, and the
     share of all prepared rows the user holds (to spot users that dominate the data).
@@ -526,20 +502,3 @@ def user_play_profile(spark: SparkSession, folder: str) -> DataFrame:
     total = plays.count()
     return users.select("user_id", "rows", "artists", "plays", "top_artist_plays",
                         (F.col("rows") / F.lit(max(total, 1))).alias("row_share"))
-
-
-def input_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every malformed line of the four inputs with its source and the reason it failed."""
-    inputs = Inputs(spark, folder)
-    sources = [
-        ("linkage", parsing.classify_linkage(inputs.linkage_lines())),
-        ("plays", parsing.classify_plays(inputs.play_lines())),
-        ("artists", parsing.classify_artists(inputs.artist_lines())),
-        ("aliases", parsing.classify_aliases(inputs.alias_lines())),
-    ]
-    parts = [parsing.quarantine_rows(c).select(F.lit(name).alias("source"), "*") for name, c in sources]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-

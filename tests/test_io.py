@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from recline.operators import parsing
-from recline.plans import linkage, music
+from recline.plans import linkage, music, quality
 from recline.sources.lines import read_text_lines
 
 
@@ -73,9 +73,9 @@ def test_ingest_writes_records_and_quarantine(spark, medium, tmp_path):
 
 
 def test_quarantine_agrees_with_line_report(spark, medium):
-    report = music.input_line_report(spark, medium)
+    report = quality.input_line_report(spark, medium)
     malformed = {r["source"]: r["m"] for r in report.groupBy("source").agg(F.sum("malformed").alias("m")).collect()}
-    quarantined = {r["source"]: r["count"] for r in music.input_quarantine(spark, medium).groupBy("source").count().collect()}
+    quarantined = {r["source"]: r["count"] for r in quality.input_quarantine(spark, medium).groupBy("source").count().collect()}
     assert {k: v for k, v in malformed.items() if v} == quarantined
     totals = report.agg(F.sum("lines"), F.sum(F.col("kept") + F.col("skipped") + F.col("malformed"))).first()
     assert totals[0] == totals[1]

@@ -30,8 +30,12 @@ from recline.functions.vectors import usable
 RANK_COLUMNS = ["user_id", "rank", "artist_id", "score"]
 TOP_PLAYED_COLUMNS = ["user_id", "rank", "artist_id", "plays"]
 
-USER_BLOCK = 1024
-ARTIST_BLOCK = 4096
+# Users and artists per block. Every user block meets every artist block once,
+# so bigger blocks ship fewer copies of each side; a block pair is scored
+# CHUNK_ROWS users at a time, which bounds the score matrix in memory.
+USER_BLOCK = 4096
+ARTIST_BLOCK = 32768
+CHUNK_ROWS = 256
 
 
 def top_played(plays: DataFrame, k: int = 5) -> DataFrame:
@@ -56,46 +60,69 @@ _SCORED = T.StructType([
 ])
 
 
-def _block_top(n: int):
+def _chunk_top(scores: np.ndarray, uids: np.ndarray, aids: np.ndarray, keep: int) -> pd.DataFrame:
+    """Each row's ``keep`` best finite scores, ties by lower artist id, exactly.
+
+    A row's keep-th best score among a probe of its first columns can only
+    be lower than (or equal to) its keep-th best overall, so every score at
+    or above that probe threshold is a candidate and no winner is missed.
+    Only the candidates, a small share of the row, are sorted.
+    """
+    width = scores.shape[1]
+    if keep < width:
+        probe = scores[:, :min(width, max(256 * keep, 4096))]
+        cut = np.partition(probe, probe.shape[1] - keep, axis=1)[:, probe.shape[1] - keep]
+        rows, cols = np.nonzero(scores >= cut[:, None])
+    else:
+        rows, cols = np.nonzero(np.ones(scores.shape, dtype=bool))
+    values = scores[rows, cols]
+    finite = np.isfinite(values)
+    rows, cols, values = rows[finite], cols[finite], values[finite]
+    order = np.lexsort((aids[cols], -values, rows))
+    rows, cols, values = rows[order], cols[order], values[order]
+    starts = np.r_[0, np.nonzero(np.diff(rows))[0] + 1]
+    rank = np.arange(len(rows)) - np.repeat(starts, np.diff(np.r_[starts, len(rows)]))
+    chosen = rank < keep
+    return pd.DataFrame({
+        "user_id": uids[rows[chosen]].astype(np.int32),
+        "artist_id": aids[cols[chosen]].astype(np.int32),
+        "score": values[chosen],
+    })
+
+
+def _block_top(n: int, chunk_rows: int = CHUNK_ROWS):
+    """mapInPandas body: for each (user block, artist block) row, every user's top n.
+
+    The score matrix of a block pair is built ``chunk_rows`` users at a time,
+    so memory stays bounded whatever the block sizes. Heard pairs, when
+    given, are masked to minus infinity before the cut.
+    """
     def run(batches):
         for pdf in batches:
-            out = []
             for row in pdf.itertuples(index=False):
                 uids = np.asarray(row.uids, dtype=np.int64)
                 aids = np.asarray(row.aids, dtype=np.int64)
                 if len(uids) == 0 or len(aids) == 0:
                     continue
-                users = np.stack([np.asarray(v, dtype=np.float64) for v in row.uvecs])
-                arts = np.stack([np.asarray(v, dtype=np.float64) for v in row.avecs])
-                scores = users @ arts.T
+                users = np.asarray(row.uvecs, dtype=np.float64).reshape(len(uids), -1)
+                arts_t = np.asarray(row.avecs, dtype=np.float64).reshape(len(aids), -1).T
+                heard_u = heard_a = None
                 if row.hu is not None and len(row.hu):
-                    # Mask heard pairs: look both ids up by binary search.
                     uorder, aorder = np.argsort(uids), np.argsort(aids)
                     hu = np.asarray(row.hu, dtype=np.int64)
                     ha = np.asarray(row.ha, dtype=np.int64)
-                    ui = np.searchsorted(uids, hu, sorter=uorder).clip(0, len(uids) - 1)
-                    ai = np.searchsorted(aids, ha, sorter=aorder).clip(0, len(aids) - 1)
-                    ui, ai = uorder[ui], aorder[ai]
+                    ui = uorder[np.searchsorted(uids, hu, sorter=uorder).clip(0, len(uids) - 1)]
+                    ai = aorder[np.searchsorted(aids, ha, sorter=aorder).clip(0, len(aids) - 1)]
                     hit = (uids[ui] == hu) & (aids[ai] == ha)
-                    scores[ui[hit], ai[hit]] = -np.inf
+                    heard_u, heard_a = ui[hit], ai[hit]
                 keep = min(n, len(aids))
-                for i in range(len(uids)):
-                    s = scores[i]
-                    if keep < len(aids):
-                        cut = np.partition(s, len(s) - keep)[len(s) - keep]
-                        cand = np.nonzero(s >= cut)[0]
-                    else:
-                        cand = np.arange(len(s))
-                    cand = cand[np.isfinite(s[cand])]
-                    order = np.lexsort((aids[cand], -s[cand]))[:keep]
-                    chosen = cand[order]
-                    out.append(pd.DataFrame({
-                        "user_id": np.full(len(chosen), uids[i], dtype=np.int32),
-                        "artist_id": aids[chosen].astype(np.int32),
-                        "score": s[chosen],
-                    }))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+                for start in range(0, len(uids), chunk_rows):
+                    stop = min(start + chunk_rows, len(uids))
+                    scores = users[start:stop] @ arts_t
+                    if heard_u is not None:
+                        inside = (heard_u >= start) & (heard_u < stop)
+                        scores[heard_u[inside] - start, heard_a[inside]] = -np.inf
+                    yield _chunk_top(scores, uids[start:stop], aids, keep)
     return run
 
 
@@ -104,16 +131,18 @@ def _blocks(df: DataFrame, count: int, size: int, prefix: str) -> tuple[DataFram
     blocked = df.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
     grouped = blocked.groupBy("block").agg(
         F.collect_list(F.struct("id", "features")).alias("members"))
+    # Vectors travel as one flat array per block (row-major, one row per id).
     return grouped.select(
         F.col("block").alias(f"{prefix}b"),
         F.transform("members", lambda m: m["id"]).alias(f"{prefix}ids"),
-        F.transform("members", lambda m: m["features"]).alias(f"{prefix}vecs"),
+        F.flatten(F.transform("members", lambda m: m["features"])).alias(f"{prefix}vecs"),
     ), n_blocks
 
 
 def top_scored(user_factors: DataFrame, artist_factors: DataFrame, n: int,
                exclude: DataFrame | None = None,
-               user_block: int = USER_BLOCK, artist_block: int = ARTIST_BLOCK) -> DataFrame:
+               user_block: int = USER_BLOCK, artist_block: int = ARTIST_BLOCK,
+               chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each user's n artists with the highest dot product, ranked 1..n.
 
     ``user_factors`` and ``artist_factors`` have ``id, features``; vectors
@@ -144,7 +173,7 @@ def top_scored(user_factors: DataFrame, artist_factors: DataFrame, n: int,
     scored = pairs.select("uids", "uvecs", "aids", "avecs",
                           F.transform("heard", lambda h: h["u"]).alias("hu"),
                           F.transform("heard", lambda h: h["a"]).alias("ha")) \
-        .mapInPandas(_block_top(int(n)), _SCORED)
+        .mapInPandas(_block_top(int(n), int(chunk_rows)), _SCORED)
     return rerank(scored, n)
 
 

@@ -36,7 +36,7 @@ def test_top_played_plan_limits_before_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
-@pytest.mark.parametrize("blocks", [(1024, 4096), (3, 7)])
+@pytest.mark.parametrize("blocks", [(1024, 4096, 256), (3, 7, 256), (50, 40, 4)])
 def test_blocked_top_n_equals_brute_force(spark, blocks):
     rng = np.random.default_rng(1)
     uids, aids = list(range(100, 137)), list(range(5000, 5090))
@@ -48,7 +48,7 @@ def test_blocked_top_n_equals_brute_force(spark, blocks):
     users = {u: v for u, v in zip(uids, uvec) if not np.isnan(v).any()}
     arts = {a: v for a, v in zip(aids, avec) if not np.isnan(v).any()}
     got = ranking.top_scored(factor_df(spark, uids, uvec), factor_df(spark, aids, avec), 6,
-                             user_block=blocks[0], artist_block=blocks[1])
+                             user_block=blocks[0], artist_block=blocks[1], chunk_rows=blocks[2])
     rows = got.orderBy("user_id", "rank").collect()
     table = {}
     for r in rows:
@@ -67,7 +67,7 @@ def test_blocked_top_n_with_exclusions(spark):
     heard = {(u, a) for u in uids for a in aids if (u * 7 + a) % 3 == 0}
     exclude = spark.createDataFrame(sorted(heard), "user_id int, artist_id int")
     got = ranking.top_scored(factor_df(spark, uids, uvec), factor_df(spark, aids, avec), 5,
-                             exclude=exclude, user_block=4, artist_block=16)
+                             exclude=exclude, user_block=8, artist_block=16, chunk_rows=3)
     table = {}
     for r in got.orderBy("user_id", "rank").collect():
         table.setdefault(r["user_id"], []).append(r["artist_id"])

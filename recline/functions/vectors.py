@@ -20,14 +20,3 @@ def dot(a: Column, b: Column) -> Column:
     """Dot product in double precision."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
                        F.lit(0.0), lambda acc, v: acc + v)
-
-
-def scaled_outer(y: Column, weight: Column) -> Column:
-    """Row-major ``weight * y y'`` flattened into one array of rank^2 doubles."""
-    return F.flatten(F.transform(
-        y, lambda a: F.transform(y, lambda b: a.cast("double") * b.cast("double") * weight)))
-
-
-def scaled(y: Column, weight: Column) -> Column:
-    """``weight * y`` as doubles."""
-    return F.transform(y, lambda a: a.cast("double") * weight)

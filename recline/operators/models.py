@@ -16,13 +16,11 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recline.functions.vectors import has_nan, scaled, scaled_outer, usable
+from recline.functions.vectors import has_nan, usable
 from recline.sources.tables import exists, is_complete
 
 FACTOR_COLUMNS = ["model", "side", "id", "features"]
@@ -201,10 +199,11 @@ def normal_equation_residuals(plays: DataFrame, model: FactorModel, alpha: float
 
     For user u with rows (artist vector y, plays r), n rows in all:
     ``A = Y'Y + sum(alpha r y y') + reg n I`` and ``b = sum((1 + alpha r) y)``;
-    the residual is ``|A x - b| / |b|``. The per-user sums of ``y y'`` are
-    vector aggregates (``Summarizer.sum``), evaluated map-side first, so a
-    user with very many rows is summed in parallel; ``Y'Y`` is one global
-    aggregate of rank^2 numbers.
+    the residual is ``|A x - b| / |b|``. With the rank known, every entry of
+    the symmetric sums is an ordinary aggregate (``sum(y_i y_j alpha r)`` for
+    i <= j), so the work is compiled code with map-side partial sums: a user
+    with very many rows is summed in parallel. ``Y'Y`` is one global
+    aggregate of rank (rank + 1) / 2 numbers.
     """
     if side == "artist":
         flipped = FactorModel(model.name, model.artists, model.users)
@@ -213,16 +212,24 @@ def normal_equation_residuals(plays: DataFrame, model: FactorModel, alpha: float
         return normal_equation_residuals(swapped, flipped, alpha, reg, "user")
     if side != "user":
         raise ValueError("side must be 'user' or 'artist'")
+    spark = plays.sparkSession
     artists = model.artists.filter(usable(F.col("features"))) \
         .select(F.col("id").cast("int").alias("artist_id"), F.col("features").alias("y"))
     users = model.users.filter(usable(F.col("features"))) \
         .select(F.col("id").cast("int").alias("user_id"), F.col("features").alias("x"))
-    gram = artists.select(array_to_vector(scaled_outer(F.col("y"), F.lit(1.0))).alias("v")) \
-        .agg(Summarizer.sum(F.col("v")).alias("s")).select(vector_to_array("s").alias("s")).first()
-    if gram is None or gram["s"] is None:
-        return plays.sparkSession.createDataFrame([], "user_id int, rows long, residual double")
-    yty = [float(v) for v in gram["s"]]
-    rank = int(round(len(yty) ** 0.5))
+    rank = artists.agg(F.max(F.size("y"))).first()[0]
+    if not rank:
+        return spark.createDataFrame([], "user_id int, rows bigint, residual double")
+    pairs_ij = [(i, j) for i in range(rank) for j in range(i, rank)]
+
+    def y(i):
+        return F.get(F.col("y"), i).cast("double")
+
+    def x(j):
+        return F.get(F.col("x"), j).cast("double")
+
+    gram_row = artists.agg(*[F.sum(y(i) * y(j)).alias(f"g{i}_{j}") for i, j in pairs_ij]).first()
+    gram = {(i, j): float(gram_row[f"g{i}_{j}"] or 0.0) for i, j in pairs_ij}
     # y y' depends on the artist only, so repeated (user, artist) rows are
     # summed first: n rows with total plays R add alpha R y y' to A and
     # (n + alpha R) y to b.
@@ -230,29 +237,20 @@ def normal_equation_residuals(plays: DataFrame, model: FactorModel, alpha: float
         F.count(F.lit(1)).alias("n"), F.sum("plays").alias("r"))
     rows = pairs.join(artists, "artist_id").join(users.select("user_id"), "user_id", "left_semi")
     weight = F.lit(float(alpha)) * F.col("r")
-    sums = rows.select(
-        "user_id", "n",
-        array_to_vector(scaled_outer(F.col("y"), weight)).alias("m"),
-        array_to_vector(scaled(F.col("y"), F.col("n") + weight)).alias("b"),
-    ).groupBy("user_id").agg(
+    sums = rows.groupBy("user_id").agg(
         F.sum("n").alias("rows"),
-        Summarizer.sum(F.col("m")).alias("m"),
-        Summarizer.sum(F.col("b")).alias("b"),
-    ).select("user_id", "rows", vector_to_array("m").alias("m"), vector_to_array("b").alias("b"))
+        *[F.sum(y(i) * y(j) * weight).alias(f"m{i}_{j}") for i, j in pairs_ij],
+        *[F.sum(y(i) * (F.col("n") + weight)).alias(f"b{i}") for i in range(rank)])
     joined = sums.join(users, "user_id")
-    gram_lit = F.array(*[F.lit(v) for v in yty])
-    idx = F.sequence(F.lit(0), F.lit(rank - 1))
-
-    def a_times_x(i):
-        return F.aggregate(idx, F.lit(0.0), lambda acc, j: acc + (
-            F.element_at(gram_lit, i * rank + j + 1) + F.element_at(F.col("m"), i * rank + j + 1)
-            + F.when(i == j, F.lit(float(reg)) * F.col("rows")).otherwise(F.lit(0.0))
-        ) * F.element_at(F.col("x"), j + 1).cast("double"))
-
-    def norm(arr):
-        return F.sqrt(F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v * v))
-
-    diff = F.transform(idx, lambda i: a_times_x(i) - F.element_at(F.col("b"), i + 1))
-    return joined.select(
-        "user_id", F.col("rows").cast("long").alias("rows"),
-        F.try_divide(norm(diff), norm(F.col("b"))).alias("residual"))
+
+    def a(i, j):
+        lo, hi = min(i, j), max(i, j)
+        entry = F.lit(gram[(lo, hi)]) + F.col(f"m{lo}_{hi}")
+        return entry + F.lit(float(reg)) * F.col("rows") if i == j else entry
+
+    diffs = [sum((a(i, j) * x(j) for j in range(rank)), F.lit(0.0)) - F.col(f"b{i}")
+             for i in range(rank)]
+    norm_diff = F.sqrt(sum((d * d for d in diffs), F.lit(0.0)))
+    norm_b = F.sqrt(sum((F.col(f"b{i}") * F.col(f"b{i}") for i in range(rank)), F.lit(0.0)))
+    return joined.select("user_id", F.col("rows").cast("long").alias("rows"),
+                         F.try_divide(norm_diff, norm_b).alias("residual"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,27 @@ def test_blocked_scores_agree_with_als_model(spark, planted):
     # (Spark's scores are single precision).
     for u in ours:
         assert ours[u] == pytest.approx(theirs[u], rel=1e-5, abs=1e-6)
+
+
+def test_residuals_equal_brute_force(spark):
+    rng = np.random.default_rng(4)
+    users = {u: rng.normal(size=3).astype(np.float32) for u in range(6)}
+    arts = {a: rng.normal(size=3).astype(np.float32) for a in range(9)}
+    arts[8] = np.array([np.nan, 1, 1], dtype=np.float32)  # a NaN vector is left out of Y
+    rows = [(u, a, float(1 + (u * a) % 4)) for u in range(6) for a in range(9) if (u + a) % 3]
+    rows += [(0, 1, 2.0), (0, 1, 2.0)]  # repeated pair
+    plays = plays_df(spark, rows)
+    model = models.FactorModel(
+        "m", spark.createDataFrame([(k, [float(x) for x in v]) for k, v in users.items()], "id int, features array<float>"),
+        spark.createDataFrame([(k, [float(x) for x in v]) for k, v in arts.items()], "id int, features array<float>"))
+    got = {r["user_id"]: (r["rows"], r["residual"])
+           for r in models.normal_equation_residuals(plays, model, alpha=0.5, reg=0.1).collect()}
+    good = {a: np.float64(v) for a, v in arts.items() if not np.isnan(v).any()}
+    yty = sum(np.outer(v, v) for v in good.values())
+    for u, x in users.items():
+        mine = [(a, r) for uu, a, r in rows if uu == u and a in good]
+        a_mat = yty + sum(0.5 * r * np.outer(good[a], good[a]) for a, r in mine) + 0.1 * len(mine) * np.eye(3)
+        b = sum((1 + 0.5 * r) * good[a] for a, r in mine)
+        want = np.linalg.norm(a_mat @ np.float64(x) - b) / np.linalg.norm(b)
+        assert got[u][0] == len(mine)
+        assert got[u][1] == pytest.approx(want, rel=1e-9)

@@ -71,7 +71,10 @@ def model_from_tables(user_factors: DataFrame, artist_factors: DataFrame, name:
     """
     users = user_factors.filter(F.col("model") == F.lit(name)).select("id", "features")
     artists = artist_factors.filter(F.col("model") == F.lit(name)).select("id", "features")
-    if users.limit(1).count() == 0 or artists.limit(1).count() == 0:
+    # One job answers both questions: a row from each side, at most two rows.
+    sides = users.select(F.lit("user").alias("side")).limit(1) \
+        .union(artists.select(F.lit("artist").alias("side")).limit(1))
+    if sides.count() < 2:
         raise ModelNotFoundError(f"model {name!r} not found")
     return FactorModel(name, users, artists)
 

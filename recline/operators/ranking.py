@@ -153,7 +153,10 @@ def top_scored(user_factors: DataFrame, artist_factors: DataFrame, n: int,
         F.col("id").cast("int").alias("id"), "features")
     artists = artist_factors.filter(usable(F.col("features"))).select(
         F.col("id").cast("int").alias("id"), "features")
-    n_users, n_artists = users.count(), artists.count()
+    sizes = users.select(F.lit(1).alias("u"), F.lit(0).alias("a")) \
+        .union(artists.select(F.lit(0).alias("u"), F.lit(1).alias("a"))) \
+        .agg(F.sum("u").alias("u"), F.sum("a").alias("a")).first()
+    n_users, n_artists = sizes["u"] or 0, sizes["a"] or 0
     spark = users.sparkSession
     if n_users == 0 or n_artists == 0 or n <= 0:
         return spark.createDataFrame([], "user_id int, rank int, artist_id int, score double")

@@ -22,6 +22,11 @@ PROFILE_COLUMNS = ["position", "count", "missing", "mean", "sum", "sum_squares",
 STATS_COLUMNS = ["position", "count", "mean", "stdev", "max", "min"]
 
 
+def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
+    """One row with the number of rows of ``df`` (raw lines or parsed records)."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
 def score_at(position: int, scores: str = "scores") -> Column:
     """The score at a 0-based position with NaN turned into NULL."""
     return F.nanvl(F.get(F.col(scores), position), F.lit(None).cast("double"))

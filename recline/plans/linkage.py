@@ -101,7 +101,7 @@ def take_records(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 def count_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Number of raw linkage lines, whatever they hold."""
-    return Inputs(spark, folder).linkage_lines().agg(F.count(F.lit(1)).alias("lines"))
+    return profiling.count_rows(Inputs(spark, folder).linkage_lines(), "lines")
 
 
 def count_records(spark: SparkSession, folder: str, mode: str = LENIENT,

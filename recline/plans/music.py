@@ -14,8 +14,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recline.functions.keys import line_uniform
-from recline.operators import catalog, models, parsing, ranking, sampling
+from recline.operators import catalog, models, parsing, ranking, recommend, sampling
 from recline.operators.parsing import LENIENT, PLAY_COLUMNS
 from recline.plans.inputs import Inputs
 from recline.plans.linkage import read_records, write_ingested
@@ -23,8 +22,6 @@ from recline.session import run_dir, stable_dir
 from recline.sources.tables import exists, write_json_lines, write_text_lines
 from recline.sources.versioned import VersionedTable
 
-NAMED_COLUMNS = ["user_id", "kind", "rank", "artist_id", "name"]
-
 
 # ---------------------------------------------------------------- ingest
 
@@ -119,17 +116,10 @@ def write_plays_text(spark: SparkSession, folder: str, out: str | None = None) -
     return stored
 
 
-def plays_json(plays: DataFrame) -> DataFrame:
-    """Each play row as ``{user, product, rating}`` (the rating is the play count)."""
-    doc = F.struct(F.col("user_id").alias("user"), F.col("artist_id").alias("product"),
-                   F.col("plays").alias("rating"))
-    return plays.select("file", "line_no", F.to_json(doc).alias("json"))
-
-
 def export_plays_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Prepared plays as ``{user, product, rating}`` JSON lines."""
     out = out or run_dir(spark, "export_plays_json")
-    plays_json(prepare_plays(spark, folder)).write.mode("errorifexists").parquet(f"{out}/table")
+    recommend.plays_json(prepare_plays(spark, folder)).write.mode("errorifexists").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     write_json_lines(stored, f"{out}/json")
     return stored
@@ -259,22 +249,16 @@ def play_sample_with_replacement(spark: SparkSession, folder: str, n: int = 10,
 
 def pick_user(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """The user of the prepared row with the smallest keyed draw (weighted by rows)."""
-    plays = prepare_plays(spark, folder).withColumn("_u", line_uniform(seed))
-    return plays.orderBy("_u", "file", "line_no").limit(1).select("user_id")
+    return recommend.pick_user(prepare_plays(spark, folder), seed)
 
 
 def plays_of_users(spark: SparkSession, folder: str, users=None) -> DataFrame:
     """Prepared rows of one user or a list of users (the drawn user by default)."""
     plays = prepare_plays(spark, folder)
     if users is None:
-        picked = pick_user(spark, folder).first()
+        picked = recommend.pick_user(plays).first()
         users = [] if picked is None else [picked[0]]
-    if isinstance(users, DataFrame):
-        return plays.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    if isinstance(users, int):
-        users = [users]
-    wanted = sorted({int(u) for u in users})
-    return plays.filter(F.col("user_id").isin(wanted)).select(*PLAY_COLUMNS)
+    return recommend.plays_of(plays, users).select(*PLAY_COLUMNS)
 
 
 def top_played(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -353,21 +337,10 @@ def als_normal_equation_check(spark: SparkSession, folder: str, model: str = "ba
                                             saved_model(spark, folder, model), alpha, reg)
 
 
-def _user_list(users) -> list[int] | None:
-    if users is None:
-        return None
-    if isinstance(users, int):
-        return [users]
-    return sorted({int(u) for u in users})
-
-
 def recommend_top_n(spark: SparkSession, folder: str, model: str = "baseline", n: int = 10,
                     users=None) -> DataFrame:
     """Each listed user's n best artists by dot product; heard artists stay."""
-    fm = saved_model(spark, folder, model)
-    wanted = _user_list(users)
-    user_side = fm.users if wanted is None else fm.users.filter(F.col("id").isin(wanted))
-    return ranking.top_scored(user_side, fm.artists, n)
+    return recommend.recommend(saved_model(spark, folder, model), users, n)
 
 
 def model_agreement(spark: SparkSession, folder: str, first: str = "baseline",
@@ -393,77 +366,42 @@ def model_agreement(spark: SparkSession, folder: str, first: str = "baseline",
 
 
 def _plays_users(plays: DataFrame, users) -> DataFrame:
-    wanted = _user_list(users)
-    return plays if wanted is None else plays.filter(F.col("user_id").isin(wanted))
-
-
-def _recommend_new(plays: DataFrame, fm: models.FactorModel, k: int = 5, pool: int = 10) -> DataFrame:
-    """The model's top ``pool`` minus the user's ``k`` most played, best ``k`` kept."""
-    users = fm.users.join(plays.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
-    best = ranking.top_scored(users, fm.artists, pool)
-    favourites = ranking.top_played(plays, k)
-    return ranking.rerank(ranking.exclude_known(best, favourites), k)
+    return plays if users is None else recommend.plays_of(plays, users)
 
 
 def recommend_new(spark: SparkSession, folder: str, model: str = "baseline", users=None) -> DataFrame:
     """Five recommendations per user after removing their five most played artists."""
     plays = _plays_users(prepare_plays(spark, folder), users)
-    return _recommend_new(plays, saved_model(spark, folder, model))
+    return recommend.recommend_new(saved_model(spark, folder, model), plays, 5, 10, "top")
 
 
 def recommend_unheard(spark: SparkSession, folder: str, model: str = "baseline", k: int = 5,
                       users=None) -> DataFrame:
     """Each user's k best artists among those they never played."""
     plays = _plays_users(prepare_plays(spark, folder), users)
-    fm = saved_model(spark, folder, model)
-    user_side = fm.users.join(plays.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
-    return ranking.top_scored(user_side, fm.artists, k,
-                              exclude=plays.select("user_id", "artist_id"))
-
-
-def _spot_check(plays: DataFrame, fm: models.FactorModel, names: DataFrame) -> DataFrame:
-    preferred = ranking.top_played(plays, 5).select(
-        "user_id", F.lit("preferred").alias("kind"), "rank", "artist_id")
-    predicted = _recommend_new(plays, fm).select(
-        "user_id", F.lit("predicted").alias("kind"), "rank", "artist_id")
-    return catalog.with_artist_names(preferred.unionByName(predicted), names) \
-        .select(*NAMED_COLUMNS)
+    return recommend.recommend_new(saved_model(spark, folder, model), plays, k, exclude="all")
 
 
 def spot_check_all_users(spark: SparkSession, folder: str, model: str = "baseline") -> DataFrame:
     """Five preferred and up to five predicted artists, with names, for every user."""
-    return _spot_check(prepare_plays(spark, folder), saved_model(spark, folder, model),
-                       Inputs(spark, folder).artist_names())
-
-
-def spot_check_json(spot: DataFrame) -> DataFrame:
-    """Per user ``{preferred: [{id, name}], predicted: [{id, name}]}`` in rank order."""
-    item = F.struct("rank", F.struct(F.col("artist_id").alias("id"), "name").alias("a"))
-
-    def side(kind: str):
-        picked = F.filter(F.col("items"), lambda x: x["kind"] == kind)
-        ordered = F.array_sort(F.transform(picked, lambda x: x["item"]))
-        return F.transform(ordered, lambda x: x["a"])
-
-    grouped = spot.groupBy("user_id").agg(
-        F.collect_list(F.struct("kind", item.alias("item"))).alias("items"))
-    doc = F.struct(side("preferred").alias("preferred"), side("predicted").alias("predicted"))
-    return grouped.select("user_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("json"))
+    return recommend.spot_check(saved_model(spark, folder, model), prepare_plays(spark, folder),
+                                Inputs(spark, folder).artist_names())
 
 
 def random_spot_check(spark: SparkSession, folder: str, model: str = "baseline", seed: int = 0,
                       out: str | None = None) -> DataFrame:
     """Spot check of one user drawn once from the seed; also written as one JSON line."""
     fm = saved_model(spark, folder, model)
-    picked = pick_user(spark, folder, seed).first()
+    prepared = prepare_plays(spark, folder)
+    picked = recommend.pick_user(prepared, seed).first()
     if picked is None:
         return spark.createDataFrame([], "user_id int, kind string, rank int, artist_id int, name string")
-    plays = prepare_plays(spark, folder).filter(F.col("user_id") == F.lit(picked[0]))
-    spot = _spot_check(plays, fm, Inputs(spark, folder).artist_names())
+    spot = recommend.spot_check(fm, recommend.plays_of(prepared, picked[0]),
+                                Inputs(spark, folder).artist_names())
     out = out or run_dir(spark, "spot_check")
     spot.write.mode("errorifexists").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
-    write_json_lines(spot_check_json(stored), f"{out}/json")
+    write_json_lines(recommend.spot_check_json(stored), f"{out}/json")
     return stored
 
 
@@ -471,9 +409,9 @@ def export_spot_check_json(spark: SparkSession, folder: str, model: str = "basel
                            users=None, out: str | None = None) -> DataFrame:
     """Spot checks of the listed users (all users by default), one JSON object per user."""
     plays = _plays_users(prepare_plays(spark, folder), users)
-    spot = _spot_check(plays, saved_model(spark, folder, model), Inputs(spark, folder).artist_names())
+    spot = recommend.spot_check(saved_model(spark, folder, model), plays, Inputs(spark, folder).artist_names())
     out = out or run_dir(spark, "spot_check_json")
-    spot_check_json(spot).write.mode("errorifexists").parquet(f"{out}/table")
+    recommend.spot_check_json(spot).write.mode("errorifexists").parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     write_json_lines(stored, f"{out}/json")
     return stored

@@ -30,7 +30,7 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan a text file or folder into a line table.
 
     ``line_no`` is the 1-based position of the line in its file. It is derived

@@ -45,3 +45,28 @@ def write_text_lines(df: DataFrame, path: str, column: str = "line",
                      mode: str = "errorifexists") -> None:
     """Write one text line per row from a string column."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
+
+
+def export_json(df: DataFrame, path: str, columns: list[str] | None = None,
+                mode: str = "errorifexists") -> None:
+    """Write rows as JSON lines; NULL fields are written as null, never dropped."""
+    selected = df.select(*(columns or df.columns))
+    selected.write.mode(mode).option("ignoreNullFields", "false").json(path)
+
+
+def write_plays(plays: DataFrame, path: str, format: str = "parquet",
+                mode: str = "errorifexists") -> None:
+    """Write prepared plays as Parquet, or as ``user artist count`` text lines.
+
+    Text keeps the input layout: whole decimal integers separated by single
+    spaces, so the lines parse back to the same rows.
+    """
+    if format == "parquet":
+        plays.write.mode(mode).parquet(path)
+    elif format == "text":
+        line = F.concat_ws(" ", F.col("user_id").cast("string"), F.col("artist_id").cast("string"),
+                           F.col("plays").cast("bigint").cast("string"))
+        plays.select(line.alias("value")).write.mode(mode).text(path)
+    else:
+        raise ValueError("format must be 'parquet' or 'text'")
+

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from recline.operators import parsing
 from recline.plans import linkage, music, quality
-from recline.sources.lines import read_text_lines
+from recline.sources.lines import read_lines
 
 
 def test_text_reader_numbers_lines_per_file(spark, tmp_path):
@@ -16,7 +16,7 @@ def test_text_reader_numbers_lines_per_file(spark, tmp_path):
     folder.mkdir()
     (folder / "a.txt").write_text("1 2 3\n4 5 6\n7 8 9\n")
     (folder / "b.txt").write_text("x\n")
-    got = sorted((r["file"], r["line_no"], r["line"]) for r in read_text_lines(spark, str(folder)).collect())
+    got = sorted((r["file"], r["line_no"], r["line"]) for r in read_lines(spark, str(folder)).collect())
     assert got == [("a.txt", 1, "1 2 3"), ("a.txt", 2, "4 5 6"), ("a.txt", 3, "7 8 9"), ("b.txt", 1, "x")]
 
 
@@ -24,7 +24,7 @@ def test_plays_text_round_trip(spark, small, tmp_path):
     out = str(tmp_path / "plays")
     written = music.write_plays_text(spark, small, out=out)
     prepared = music.prepare_plays(spark, small)
-    back = parsing.parse_plays(read_text_lines(spark, f"{out}/text"), "strict")
+    back = parsing.parse_plays(read_lines(spark, f"{out}/text"), "strict")
     cols = ["user_id", "artist_id", "plays"]
     assert written.count() == prepared.count()
     assert sorted(back.select(cols).collect()) == sorted(prepared.select(cols).collect())
@@ -99,10 +99,25 @@ def test_text_reader_numbers_lines_across_splits(spark, tmp_path):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
-        df = read_text_lines(spark, str(folder))
+        df = read_lines(spark, str(folder))
         assert df.rdd.getNumPartitions() > 5
         got = {(r["file"], r["line_no"]): r["line"] for r in df.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     want = {(name, i + 1): text for name, rows in texts.items() for i, text in enumerate(rows)}
     assert got == want
+
+
+def test_write_plays_and_export_json(spark, small, tmp_path):
+    from recline.sources.tables import export_json, write_plays
+    plays = music.prepare_plays(spark, small)
+    write_plays(plays, str(tmp_path / "p.parquet"))
+    write_plays(plays, str(tmp_path / "p.txt"), format="text")
+    back = parsing.parse_plays(read_lines(spark, str(tmp_path / "p.txt")), "strict")
+    cols = ["user_id", "artist_id", "plays"]
+    assert sorted(back.select(cols).collect()) == sorted(plays.select(cols).collect())
+    assert spark.read.parquet(str(tmp_path / "p.parquet")).count() == plays.count()
+    recs = linkage.first_record(spark, small).withColumn("scores", F.array(F.lit(None).cast("double")))
+    export_json(recs, str(tmp_path / "j"))
+    text = "".join(p.read_text() for p in (tmp_path / "j").glob("part-*"))
+    assert '"scores":[null]' in text

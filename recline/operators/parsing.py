@@ -103,7 +103,9 @@ def classify_linkage(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFrame
         (F.col("_shape"), "id beyond 32 bits"),
         (~F.lower(F.get(f, 11)).isin("true", "false"), "match flag is not true or false"),
     ).otherwise(F.lit("score is not a number"))
-    scores = F.transform(F.slice(f, 3, N_SCORES), _score_value)
+    # Nine explicit elements rather than a lambda over the slice: lambdas are
+    # interpreted, and would take the whole projection out of code generation.
+    scores = F.array(*[_score_value(F.get(f, 2 + i)) for i in range(N_SCORES)])
     return staged.select(
         "file", "line_no", "line",
         status.alias("status"),

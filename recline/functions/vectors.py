@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def has_nan(features: Column) -> Column:
-    """True when any element of the vector is NaN (such vectors count as absent)."""
-    return F.exists(features, lambda x: F.isnan(x))
+    """True when any element of the vector is NaN (such vectors count as absent).
+
+    Spark compares NaN equal to NaN, so a membership test finds it without a
+    lambda, which keeps the expression in generated code.
+    """
+    return F.array_contains(features, F.lit(float("nan")).cast("float"))
 
 
 def usable(features: Column) -> Column:

@@ -29,12 +29,14 @@ _WIDE_SCHEMA = ", ".join(
 
 
 def write_ingested(classified: DataFrame, columns: list[str], out: str, mode: str,
-                   source: str) -> None:
+                   source: str, sort_by: list[str] | None = None) -> None:
     """Write typed rows and quarantined lines in one pass.
 
     Rows land in ``<out>/part=records`` and, in lenient mode, malformed lines
     with their reason in ``<out>/part=quarantine``; readers pick a side by
-    partition, so neither side is scanned to read the other.
+    partition, so neither side is scanned to read the other. ``sort_by``
+    orders rows within each task (after the partition column the writer
+    needs first), which clusters row groups for data skipping.
     """
     status = F.col("status")
     if mode == STRICT:
@@ -49,6 +51,8 @@ def write_ingested(classified: DataFrame, columns: list[str], out: str, mode: st
             F.when(status == KEPT, F.lit("records")).otherwise(F.lit("quarantine")).alias(PART))
     else:
         raise ValueError(f"unknown mode {mode!r}")
+    if sort_by:
+        rows = rows.sortWithinPartitions(PART, *sort_by)
     rows.write.mode("errorifexists").partitionBy(PART).parquet(out)
 
 

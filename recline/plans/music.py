@@ -65,6 +65,9 @@ def prepare_plays(spark: SparkSession, folder: str, refresh: bool = False,
     touching the raw lines; ``refresh=True`` or a missing build triggers a
     new one. A build writes the prepared rows together with the malformed
     play lines (one pass over the plays) and the malformed alias lines.
+    Rows are sorted by user and artist within each task before writing (a
+    local sort, no shuffle), so row-group statistics let per-user reads skip
+    most of the table.
     """
     table = prepared_table(spark, folder, path)
     inputs = Inputs(spark, folder)
@@ -72,7 +75,8 @@ def prepare_plays(spark: SparkSession, folder: str, refresh: bool = False,
     def build(out: str) -> None:
         classified = parsing.classify_plays(inputs.play_lines())
         canonical = catalog.canonicalize(classified, inputs.resolved_aliases())
-        write_ingested(canonical, PLAY_COLUMNS, f"{out}/plays", LENIENT, "play")
+        write_ingested(canonical, PLAY_COLUMNS, f"{out}/plays", LENIENT, "play",
+                       sort_by=["user_id", "artist_id"])
         parsing.quarantine_rows(parsing.classify_aliases(inputs.alias_lines())) \
             .write.mode("errorifexists").parquet(f"{out}/alias_quarantine")
 

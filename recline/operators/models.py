@@ -127,6 +127,34 @@ def load_model(spark: SparkSession, root: str, name: str) -> FactorModel:
     return FactorModel(name, spark.read.parquet(f"{path}/user"), spark.read.parquet(f"{path}/artist"))
 
 
+def load_mllib_factors(spark: SparkSession, path: str, name: str | None = None) -> FactorModel:
+    """Read a model saved in the RDD-based MLlib layout (``data/user``, ``data/product``).
+
+    That layout is what ``MatrixFactorizationModel.save`` writes; the
+    DataFrame-based ``ALSModel.load`` cannot read it, but its factor tables
+    are plain Parquet with ``id`` and ``features`` (doubles), which the
+    scoring operators accept as they are.
+    """
+    root = path.rstrip("/")
+    for side in ("user", "product"):
+        if not exists(spark, f"{root}/data/{side}"):
+            raise ModelNotFoundError(f"no {side} factors under {root}/data")
+    label = name or root.rsplit("/", 1)[-1]
+
+    def side(folder: str) -> DataFrame:
+        return spark.read.parquet(folder).select(
+            F.col("id").cast("int").alias("id"), F.col("features").cast("array<float>").alias("features"))
+
+    return FactorModel(label, side(f"{root}/data/user"), side(f"{root}/data/product"))
+
+
+def load_als_model(path: str, name: str | None = None) -> FactorModel:
+    """Read a ``pyspark.ml`` ``ALSModel`` folder as a factor model."""
+    from pyspark.ml.recommendation import ALSModel
+    fitted = ALSModel.load(path)
+    return FactorModel(name or path.rstrip("/").rsplit("/", 1)[-1], fitted.userFactors, fitted.itemFactors)
+
+
 def train_implicit(plays: DataFrame, rank: int = 10, iterations: int = 5, reg: float = 0.01,
                    alpha: float = 1.0, seed: int = 0, name: str = "trained",
                    blocks: int | None = None) -> FactorModel:

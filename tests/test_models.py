@@ -134,3 +134,27 @@ def test_residuals_equal_brute_force(spark):
         want = np.linalg.norm(a_mat @ np.float64(x) - b) / np.linalg.norm(b)
         assert got[u][0] == len(mine)
         assert got[u][1] == pytest.approx(want, rel=1e-9)
+
+
+def test_models_saved_by_other_writers_load(spark, planted, tmp_path):
+    from pyspark.mllib.recommendation import ALS as RddALS, Rating
+    from pyspark.ml.recommendation import ALS
+    plays, _ = planted
+    ratings = plays.rdd.map(lambda r: Rating(r["user_id"], r["artist_id"], r["plays"]))
+    rdd_model = RddALS.trainImplicit(ratings, rank=3, iterations=2, lambda_=0.01, alpha=1.0, seed=1)
+    rdd_model.save(spark.sparkContext, str(tmp_path / "old"))
+    old = models.load_mllib_factors(spark, str(tmp_path / "old"))
+    assert old.users.count() == 40 and old.artists.count() == 20
+    # Identical planted artists tie exactly, so compare the score at each rank
+    # (the stored factors are doubles; the loader keeps them as floats).
+    expected = [r.rating for r in rdd_model.recommendProducts(0, 3)]
+    got = [r["score"] for r in ranking.top_scored(old.users.filter("id = 0"), old.artists, 3)
+           .orderBy("rank").collect()]
+    assert got == pytest.approx(expected, rel=1e-5, abs=1e-6)
+    fitted = ALS(rank=3, maxIter=2, implicitPrefs=True, userCol="user_id", itemCol="artist_id",
+                 ratingCol="plays", seed=1).fit(plays)
+    fitted.save(str(tmp_path / "ml"))
+    ml = models.load_als_model(str(tmp_path / "ml"))
+    assert ml.users.count() == 40 and ml.artists.count() == 20
+    with pytest.raises(models.ModelNotFoundError):
+        models.load_mllib_factors(spark, str(tmp_path / "missing"))

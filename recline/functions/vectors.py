@@ -18,9 +18,3 @@ def has_nan(features: Column) -> Column:
 def usable(features: Column) -> Column:
     """True for a present vector without NaN elements."""
     return features.isNotNull() & ~has_nan(features)
-
-
-def dot(a: Column, b: Column) -> Column:
-    """Dot product in double precision."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
-                       F.lit(0.0), lambda acc, v: acc + v)

@@ -134,8 +134,8 @@ def _blocks(df: DataFrame, count: int, size: int, prefix: str) -> tuple[DataFram
     # Vectors travel as one flat array per block (row-major, one row per id).
     return grouped.select(
         F.col("block").alias(f"{prefix}b"),
-        F.transform("members", lambda m: m["id"]).alias(f"{prefix}ids"),
-        F.flatten(F.transform("members", lambda m: m["features"])).alias(f"{prefix}vecs"),
+        F.col("members.id").alias(f"{prefix}ids"),
+        F.flatten(F.col("members.features")).alias(f"{prefix}vecs"),
     ), n_blocks
 
 
@@ -174,8 +174,7 @@ def top_scored(user_factors: DataFrame, artist_factors: DataFrame, n: int,
         pairs = pairs.withColumn("heard", F.lit(None).cast("array<struct<u:int,a:int>>"))
     pairs = pairs.repartition(max(1, min(nu * na, spark.sparkContext.defaultParallelism * 4)))
     scored = pairs.select("uids", "uvecs", "aids", "avecs",
-                          F.transform("heard", lambda h: h["u"]).alias("hu"),
-                          F.transform("heard", lambda h: h["a"]).alias("ha")) \
+                          F.col("heard.u").alias("hu"), F.col("heard.a").alias("ha")) \
         .mapInPandas(_block_top(int(n), int(chunk_rows)), _SCORED)
     return rerank(scored, n)
 

@@ -127,8 +127,14 @@ def score_values(records: DataFrame, position: int) -> DataFrame:
 
 
 def score_cells(records: DataFrame) -> DataFrame:
-    """All scores in long form: one row per record and position, NULL for missing."""
-    return records.select("file", "line_no", F.posexplode("scores").alias("position", "value")) \
+    """All scores in long form: one row per record and position, NULL for missing.
+
+    ``stack`` of the nine fixed positions reads each element once; exploding
+    the array instead would rebuild a computed array for every element.
+    """
+    cells = F.stack(F.lit(N_SCORES), *[c for i in range(N_SCORES)
+                                       for c in (F.lit(i), F.get(F.col("scores"), i))])
+    return records.select("file", "line_no", cells.alias("position", "value")) \
         .select("file", "line_no", F.col("position").cast("int").alias("position"),
                 F.nanvl("value", F.lit(None).cast("double")).alias("value"))
 

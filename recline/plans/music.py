@@ -209,17 +209,22 @@ def artist_play_totals(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- summaries
 
 def play_data_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, users, artists (before and after alias replacement), pairs and total plays."""
-    inputs = Inputs(spark, folder)
-    plays = prepare_plays(spark, folder)
-    lines = inputs.play_lines().agg(F.count(F.lit(1)).alias("lines"))
-    raw = inputs.plays().agg(F.countDistinct("artist_id").alias("raw_artists"))
-    pairs = plays.groupBy("user_id", "artist_id").agg(
+    """Rows, users, artists (before and after alias replacement), pairs and total plays.
+
+    Two scans: the raw lines give the line count and the distinct raw artists
+    of valid lines in one pass; the prepared table, reduced to (user, artist)
+    pairs first, gives the rest.
+    """
+    classified = parsing.classify_plays(Inputs(spark, folder).play_lines())
+    raw = classified.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct(F.when(F.col("status") == parsing.KEPT, F.col("artist_id"))).alias("raw_artists"))
+    pairs = prepare_plays(spark, folder).groupBy("user_id", "artist_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("plays").alias("p"))
     main = pairs.agg(F.sum("n").alias("rows"), F.countDistinct("user_id").alias("users"),
                      F.countDistinct("artist_id").alias("artists"), F.count(F.lit(1)).alias("pairs"),
                      F.sum("p").alias("total_plays"))
-    one = {**lines.first().asDict(), **raw.first().asDict(), **main.first().asDict()}
+    one = {**raw.first().asDict(), **main.first().asDict()}
     return spark.createDataFrame(
         [(one["lines"], one["rows"] or 0, one["users"], one["raw_artists"], one["artists"],
           one["pairs"], one["total_plays"])],

@@ -25,14 +25,19 @@ PREVIEW_CAP = 100
 TOP_N_MERGE_LIMIT = 100_000
 
 
-def first_rows(df: DataFrame, n: int = 1) -> DataFrame:
-    """The first ``n`` rows in input order (file byte-wise, then line number)."""
-    return df.orderBy("file", "line_no").limit(max(0, int(n)))
+def first_rows(df: DataFrame, n: int = 1, ordered: bool = True) -> DataFrame:
+    """The first ``n`` rows in input order (file byte-wise, then line number).
+
+    ``ordered=False`` returns any ``n`` rows and lets the scan stop early
+    instead of visiting every row to find the first ones.
+    """
+    n = max(0, int(n))
+    return df.orderBy("file", "line_no").limit(n) if ordered else df.limit(n)
 
 
-def take_rows(df: DataFrame, n: int = 10, cap: int = PREVIEW_CAP) -> DataFrame:
+def take_rows(df: DataFrame, n: int = 10, cap: int = PREVIEW_CAP, ordered: bool = True) -> DataFrame:
     """The first ``min(n, cap)`` rows in input order; none when n <= 0."""
-    return first_rows(df, min(int(n), cap))
+    return first_rows(df, min(int(n), cap), ordered)
 
 
 def sample_fraction(df: DataFrame, fraction: float = 1e-6, seed: int = 0) -> DataFrame:

@@ -60,6 +60,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_line_table(spark: SparkSession, text_path: str, out_path: str) -> DataFrame:
+    """Turn a text file or folder into a stored line table and return it.
+
+    This is how raw input files become the ``<name>.parquet`` tables that the
+    jobs read; the write refuses to overwrite an existing table.
+    """
+    read_lines(spark, text_path).write.mode("errorifexists").parquet(out_path)
+    return read_line_table(spark, out_path)
+
+
 def input_order(df: DataFrame) -> DataFrame:
     """Sort rows into input order (file byte-wise, then line number)."""
     return df.orderBy("file", "line_no")

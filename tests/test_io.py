@@ -121,3 +121,23 @@ def test_write_plays_and_export_json(spark, small, tmp_path):
     export_json(recs, str(tmp_path / "j"))
     text = "".join(p.read_text() for p in (tmp_path / "j").glob("part-*"))
     assert '"scores":[null]' in text
+
+
+def test_text_folder_becomes_a_line_table(spark, tmp_path):
+    from recline.sources.lines import write_line_table
+    folder = tmp_path / "artist_data"
+    folder.mkdir()
+    (folder / "artists-0.txt").write_text("7\tFirst\n8\tEight\n")
+    (folder / "artists-1.txt").write_text("7\tSecond\n")
+    table = write_line_table(spark, str(folder), str(tmp_path / "artist_lines.parquet"))
+    assert table.columns == ["file", "modified_at", "line_no", "line"]
+    names = music.catalog.first_names(parsing.parse_artists(table))
+    assert {r["artist_id"]: r["name"] for r in names.collect()} == {7: "First", 8: "Eight"}
+
+
+def test_unordered_preview_returns_n_rows(spark, small):
+    from recline.operators import sampling
+    from recline.plans.inputs import Inputs
+    lines = Inputs(spark, small).linkage_lines()
+    assert sampling.take_rows(lines, 7, ordered=False).count() == 7
+    assert sampling.take_rows(lines, 500, ordered=False).count() == 100

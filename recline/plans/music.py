@@ -80,8 +80,47 @@ def prepare_plays(spark: SparkSession, folder: str, refresh: bool = False,
         parsing.quarantine_rows(parsing.classify_aliases(inputs.alias_lines())) \
             .write.mode("errorifexists").parquet(f"{out}/alias_quarantine")
 
-    current = table.get_or_build(build, refresh)
-    return read_records(spark, f"{current}/plays", PLAY_COLUMNS)
+    parts = table.get_or_build(build, refresh)
+    return _prepared_rows(spark, parts)
+
+
+def _prepared_rows(spark: SparkSession, parts: list[str]) -> DataFrame:
+    """Prepared rows of all parts of a build (each part is its own partitioned table)."""
+    frames = [read_records(spark, f"{p}/plays", PLAY_COLUMNS) for p in parts]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def refresh_prepared_plays(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Append the play files that arrived since the prepared table was built.
+
+    Files already in the table are found from its ``file`` column (malformed
+    lines are kept in its quarantine, so every line of a file is accounted
+    for); only the lines of other files are parsed, canonicalised and
+    published as a new part. Nothing already prepared is reread or rewritten.
+    """
+    table = prepared_table(spark, folder, path)
+    parts = table.current_parts()
+    if not parts:
+        return prepare_plays(spark, folder, path=path)
+    inputs = Inputs(spark, folder)
+    known = None
+    for p in parts:
+        files = spark.read.parquet(f"{p}/plays").select("file")
+        known = files if known is None else known.unionByName(files)
+    known = known.distinct()
+    fresh = inputs.play_lines().join(known, "file", "left_anti")
+    if fresh.limit(1).count() == 0:
+        return _prepared_rows(spark, parts)
+
+    def increment(out: str) -> None:
+        canonical = catalog.canonicalize(parsing.classify_plays(fresh), inputs.resolved_aliases())
+        write_ingested(canonical, PLAY_COLUMNS, f"{out}/plays", LENIENT, "play",
+                       sort_by=["user_id", "artist_id"])
+
+    return _prepared_rows(spark, table.extend(increment))
 
 
 def canonicalize_plays(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 SAME_RESULT = {
     "linkage_full_stats": "profile_scores",
     "canonicalize_plays": "prepare_plays",
+    "refresh_prepared_plays": "prepare_plays",
     "stream_ingest_plays": "ingest_plays",
     "stream_ingest_linkage": "ingest_linkage",
     "stream_canonicalize_plays": "prepare_plays",

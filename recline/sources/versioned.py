@@ -20,38 +20,68 @@ from pyspark.sql import functions as F
 from recline.sources.tables import exists
 
 
+MANIFEST_SCHEMA = "build string, built_at double, parts array<string>"
+
+
 class VersionedTable:
-    """A table under ``root`` whose current build is named by a manifest."""
+    """A table under ``root`` whose current build is named by a manifest.
+
+    A build is a list of part folders: a full build has one, and
+    ``extend`` lists the current parts plus one new folder, so an increment
+    is published without rewriting what is already there.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest = f"{self.root}/_builds"
 
-    def current(self) -> str | None:
-        """Path of the latest committed build, or None."""
+    def _latest(self):
         if not exists(self.spark, self.manifest):
             return None
-        latest = self.spark.read.schema("build string, built_at double").json(self.manifest) \
+        return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest) \
             .orderBy(F.desc("built_at"), F.desc("build")).first()
-        return None if latest is None else f"{self.root}/{latest['build']}"
+
+    def current_parts(self) -> list[str]:
+        """Folders of the latest committed build (empty when there is none)."""
+        latest = self._latest()
+        if latest is None:
+            return []
+        return [f"{self.root}/{p}" for p in (latest["parts"] or [latest["build"]])]
+
+    def current(self) -> str | None:
+        """The first folder of the latest committed build, or None."""
+        parts = self.current_parts()
+        return parts[0] if parts else None
+
+    def _publish(self, name: str, parts: list[str]) -> None:
+        self.spark.createDataFrame([(name, time.time(), parts)], MANIFEST_SCHEMA) \
+            .coalesce(1).write.mode("append").json(self.manifest)
+
+    @staticmethod
+    def _new_name(kind: str) -> str:
+        return f"{kind}-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
     def build(self, write: Callable[[str], None]) -> str:
         """Run ``write(path)`` into a fresh folder, then list it in the manifest."""
-        name = f"build-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        name = self._new_name("build")
         path = f"{self.root}/{name}"
         write(path)
-        self.spark.createDataFrame([(name, time.time())], "build string, built_at double") \
-            .coalesce(1).write.mode("append").json(self.manifest)
+        self._publish(name, [name])
         return path
 
-    def get_or_build(self, write: Callable[[str], None], refresh: bool = False) -> str:
-        """The current build, building one first when there is none or on refresh."""
-        path = None if refresh else self.current()
-        return path or self.build(write)
+    def extend(self, write: Callable[[str], None]) -> list[str]:
+        """Write an increment into a fresh folder and publish current parts plus it."""
+        latest = self._latest()
+        if latest is None:
+            raise FileNotFoundError(f"no committed build under {self.root} to extend")
+        name = self._new_name("part")
+        write(f"{self.root}/{name}")
+        parts = list(latest["parts"] or [latest["build"]]) + [name]
+        self._publish(name, parts)
+        return [f"{self.root}/{p}" for p in parts]
 
-    def read(self, path: str | None = None) -> DataFrame:
-        path = path or self.current()
-        if path is None:
-            raise FileNotFoundError(f"no committed build under {self.root}")
-        return self.spark.read.parquet(path)
+    def get_or_build(self, write: Callable[[str], None], refresh: bool = False) -> list[str]:
+        """The current build's parts, building first when there is none or on refresh."""
+        parts = [] if refresh else self.current_parts()
+        return parts or [self.build(write)]

@@ -141,3 +141,27 @@ def test_unordered_preview_returns_n_rows(spark, small):
     lines = Inputs(spark, small).linkage_lines()
     assert sampling.take_rows(lines, 7, ordered=False).count() == 7
     assert sampling.take_rows(lines, 500, ordered=False).count() == 100
+
+
+def test_refresh_appends_only_new_play_files(spark, tmp_path):
+    import datetime as dt
+    from helpers import lines_df
+    folder = tmp_path / "tables"
+    day = dt.datetime(2005, 5, 1, tzinfo=dt.timezone.utc)
+    first = lines_df(spark, [("plays-0.txt", "1 5 3"), ("plays-0.txt", "2 6 1"),
+                             ("plays-1.txt", "1 7 2"), ("plays-1.txt", "1 2 3.5")], stamp=day)
+    first.write.parquet(str(folder / "play_lines.parquet"))
+    lines_df(spark, ["5\t50", "7\t70"], file="aliases.txt").write.parquet(str(folder / "alias_lines.parquet"))
+    path = str(tmp_path / "prepared")
+    base = music.prepare_plays(spark, str(folder), path=path)
+    assert sorted((r["user_id"], r["artist_id"]) for r in base.collect()) == [(1, 50), (1, 70), (2, 6)]
+    same = music.refresh_prepared_plays(spark, str(folder), path=path)
+    assert same.count() == 3 and len(music.prepared_table(spark, str(folder), path).current_parts()) == 1
+    late = lines_df(spark, [("plays-2-late.txt", "3 5 4"), ("plays-2-late.txt", "3 8 1")],
+                    stamp=day + dt.timedelta(days=14))
+    late.write.mode("append").parquet(str(folder / "play_lines.parquet"))
+    grown = music.refresh_prepared_plays(spark, str(folder), path=path)
+    assert sorted((r["user_id"], r["artist_id"]) for r in grown.collect()) == [
+        (1, 50), (1, 70), (2, 6), (3, 8), (3, 50)]
+    assert len(music.prepared_table(spark, str(folder), path).current_parts()) == 2
+    assert music.prepare_plays(spark, str(folder), path=path).count() == 5

@@ -54,7 +54,7 @@ def ingest_aliases(spark: SparkSession, folder: str, mode: str = LENIENT,
 
 def prepared_table(spark: SparkSession, folder: str, path: str | None = None) -> VersionedTable:
     """The versioned prepared-play table of an input folder."""
-    return VersionedTable(spark, path or stable_dir(spark, "prepared_plays", folder))
+    return VersionedTable(spark, path or stable_dir(spark, "prepared_plays", folder.rstrip("/")))
 
 
 def prepare_plays(spark: SparkSession, folder: str, refresh: bool = False,

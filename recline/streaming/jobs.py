@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recline.operators import catalog, parsing, profiling, ranking
 from recline.operators.parsing import KEPT, LINKAGE_COLUMNS, MALFORMED, PLAY_COLUMNS
+from recline.session import cut_lineage
 from recline.sources.lines import LINE_SCHEMA
 from recline.streaming.epochs import EpochLog
 
@@ -92,10 +93,12 @@ def stream_canonicalize_plays(spark: SparkSession, landing: str, resolved_aliase
                               trigger: str | None = None) -> StreamingQuery:
     """Parse arriving play files, replace aliased artist ids (one hop) and append.
 
-    ``resolved_aliases`` is a static table joined to every micro-batch.
+    ``resolved_aliases`` is a static table joined to every micro-batch; it is
+    materialised once at the start, so batches do not derive it again.
     """
+    aliases = cut_lineage(resolved_aliases)
     classified = parsing.classify_plays(read_line_stream(spark, landing, files_per_batch))
-    canonical = catalog.canonicalize(classified, resolved_aliases)
+    canonical = catalog.canonicalize(classified, aliases)
     return _append_files(_typed_with_quarantine(canonical, PLAY_COLUMNS), out, checkpoint, trigger)
 
 
@@ -157,13 +160,14 @@ def stream_top_played(spark: SparkSession, landing: str, resolved_aliases: DataF
     Each micro-batch publishes its own per-user top k (cut before any shuffle
     by a partial window limit); the top k of all published lists is the top
     k of all plays, because a row outside a batch's top k can never enter
-    the overall top k.
+    the overall top k. The static alias table is materialised once at the start.
     """
     plays = parsing.parse_plays(read_line_stream(spark, landing, files_per_batch))
     log = EpochLog(spark, out)
+    aliases = cut_lineage(resolved_aliases)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        canonical = catalog.canonicalize(batch, resolved_aliases)
+        canonical = catalog.canonicalize(batch, aliases)
         log.write(epoch, _top_rows(canonical, k))
 
     writer = plays.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)

@@ -49,22 +49,28 @@ def shared_dir(spark: SparkSession) -> str:
     session (one machine, as in tests) without the setting gets a fresh
     folder of its own.
     """
-    value = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.sparkContext.getCheckpointDir()
     if not value:
-        if not spark.sparkContext.master.startswith("local"):
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if named:
+            value = ensure_checkpoint_dir(spark, named)
+        elif not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a folder that all executors share")
-        value = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="recline-"))
+        else:
+            value = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="recline-"))
     return value.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use ``fallback`` as the shared folder only when the session names none."""
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
     if current:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(current)
         return current
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        spark.sparkContext.setCheckpointDir(named)
+        return spark.sparkContext.getCheckpointDir() or named
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
 

@@ -1,0 +1,48 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from recline.session import run_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of the links ``a, b``; the component is its smallest node.
+
+    Each round points every node at its smallest neighbour and merges the
+    nodes that were pointed at each other, so chains shrink geometrically in
+    practice. Rounds are cut by written tables, which survive lost executors.
+    Only a row count comes back to the driver. No links give no rows.
+    """
+    spark = links.sparkSession
+    path = run_dir(spark, "components")
+
+    def keep(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    ordered = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    edges = keep(ordered.distinct(), "edges-0")
+    labels = None
+    turn = 0
+    while labels is None or not edges.isEmpty():
+        turn += 1
+        both = edges.select(F.col("a").alias("node"), F.col("b").alias("to")).union(edges.select("b", "a"))
+        nearest = both.groupBy("node").agg(F.min("to").alias("to")).select(
+            "node", F.least("node", "to").alias("component"))
+        nearest = keep(nearest, f"nearest-{turn}")
+        if labels is None:
+            labels = nearest
+        else:
+            step = nearest.select(F.col("node").alias("component"), F.col("component").alias("next"))
+            labels = labels.join(step, "component", "left").select(
+                "node", F.coalesce("next", "component").alias("component"))
+            labels = keep(labels, f"labels-{turn}")
+        left = nearest.select(F.col("node").alias("a"), F.col("component").alias("a_to"))
+        right = nearest.select(F.col("node").alias("b"), F.col("component").alias("b_to"))
+        merged = edges.join(left, "a").join(right, "b").where("a_to <> b_to")
+        edges = keep(merged.select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b"))
+                     .distinct(), f"edges-{turn}")
+    return labels

@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 
@@ -20,6 +22,8 @@ _INNER_SPACE = re.compile(r"\s (?=\s|\Z)")
 # White space and the characters after it. The separators \x1c-\x1f are white
 # space to Python but not to the tokenizer.
 _RUN_AND_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# A Latin letter and closing punctuation never share a token, so "word," needs no entry beside "word".
+_CLOSED = re.compile(r"(.*[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f])([.,;:!?]+)", re.DOTALL)
 
 
 class UnitEncoder:
@@ -44,16 +48,26 @@ class UnitEncoder:
         self.most = most
         self.spaced: dict[str, bytes] = {}  # by the text after the leading space
         self.plain: dict[str, bytes] = {}  # by the whole unit
+        self.marks: dict[str, bytes] = {}  # closing punctuation
 
     def _learn(self, memory: dict[str, bytes], units: set[str], lead: str) -> list[str]:
+        """Enter the units that are new; return what must be forgotten after this batch."""
         new = [unit for unit in units if unit not in memory]
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            encoded = self.tokenizer.encode_batch_fast([lead + unit for unit in part],
-                                                       add_special_tokens=False)
-            for unit, ids in zip(part, encoded):
-                memory[unit] = array(self.kind, ids.ids).tobytes()
-        return new if len(memory) > self.most else []
+        closed = {unit: match.groups() for unit in new if (match := _CLOSED.fullmatch(unit))} if self.separable else {}
+        words = {unit for unit in new if unit not in closed} | {
+            word for word, _ in closed.values() if word not in memory}
+        for part in batched(words, 20_000):
+            self._enter(memory, part, lead)
+        self._enter(self.marks, {mark for _, mark in closed.values()} - self.marks.keys(), "")
+        for unit, (word, mark) in closed.items():
+            memory[unit] = memory[word] + self.marks[mark]
+        return [*words, *closed] if len(memory) > self.most else []
+
+    def _enter(self, memory: dict[str, bytes], units: Iterable[str], lead: str) -> None:
+        units = list(units)
+        encoded = self.tokenizer.encode_batch_fast([lead + unit for unit in units], add_special_tokens=False)
+        for unit, ids in zip(units, encoded):
+            memory[unit] = array(self.kind, ids.ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as an array; a null text is an empty one."""
@@ -77,7 +91,7 @@ class UnitEncoder:
                for first, rest in cut]
         for memory, units in forget:
             for unit in units:
-                del memory[unit]
+                memory.pop(unit, None)
         for unit in [unit for unit in plain if len(unit) > 64]:  # whole texts are not worth keeping
             self.plain.pop(unit, None)
         return out

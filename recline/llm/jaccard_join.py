@@ -5,9 +5,14 @@ sketch's cells by hash, and each cell holds the exclusive-or of the hashes it
 got. A shingle that only one of two sets has changes one cell, so the number of
 differing cells is at most the size of the symmetric difference. Two sets of
 similar size that reach the threshold differ in at most ``d`` shingles; with
-more than ``d`` cells, at least one cell must agree. Joining on single cells,
-separately for each band of sizes, therefore finds every link. Candidates are
-then verified on the full sets.
+``d + 1 + s`` cells, at least ``s + 1`` cells must agree. So each document may
+leave out the ``s`` cells that most others have too, and joining on the single
+cells that remain, separately for each band of sizes, still finds every link.
+
+Candidates are first screened by a second, plain parity sketch of about one bit
+for each shingle: the sketches' Hamming distance is again at most the symmetric
+difference, so pairs that are too far apart go without their sets being read.
+The others are verified on the full sets.
 
 Groups of copies are not expanded into pairs. Each document is first compared
 with the lowest document of each cell it shares; what that connects is one
@@ -23,6 +28,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from recline.llm.components import connected_components
 from recline.llm.words import mix, shingle_sets, slices
@@ -42,57 +48,88 @@ def size_bands(size: int, percent: int) -> tuple[int, int]:
 
 
 def cells_of(band: int, percent: int) -> tuple[int, int]:
-    """For a band, the number of sketch cells and how many of them may be ignored.
+    """For a band, the number of sketch cells and how many of them a set may leave out.
 
     Sets that reach the threshold differ in at most (100 - p) / (100 + p) of
-    their summed sizes. The spare cells allow for empty ones, which say nothing.
+    their summed sizes, so with ``spare`` cells more than needed they agree in
+    at least ``spare + 1``.
     """
     largest = (100 / percent) ** (band + 1)
     differing = int((100 - percent) / (100 + percent) * 2 * largest + 1e-9)
-    spare = 2 + differing // 32 if differing else 0
+    spare = 1 + differing // 4 if differing else 0
     return differing + 1 + spare, spare
 
 
-def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The join keys of a shingle set: one for each cell of its sketch in each of its two bands.
-
-    Empty cells are left out unless the set has more of them than spare cells:
-    of two linked sets that agree only in empty cells, both have that many.
-    """
+def sketch_keys(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
+    """The join keys of a shingle set: one for each cell of its sketch, for each of its two bands."""
     keys = []
     for band in size_bands(len(shingles), percent) if len(shingles) else ():
-        cells, spare = cells_of(band, percent)
+        cells, _ = cells_of(band, percent)
         cell = ((shingles >> np.uint64(20)) % np.uint64(cells)).astype(np.int64)
         sketch = np.zeros(cells, np.uint64)
         np.bitwise_xor.at(sketch, cell, shingles)
-        used = np.bincount(cell, minlength=cells) > 0
-        if cells - used.sum() > spare:
-            used[:] = True
-        at = np.flatnonzero(used).astype(np.uint64)
-        keys.append(mix(sketch[at.astype(np.int64)] ^ mix(at + np.uint64(band << 40))))
-    return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+        at = np.arange(cells, dtype=np.uint64)
+        keys.append(mix(sketch ^ mix(at + np.uint64(band << 40))).view(np.int64))
+    return keys or [np.zeros(0, np.int64)] * 2
+
+
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit; the number of bits is the power of two from the set's size on."""
+    size = max(64, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 64
+    flips = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits(flips & 1)
+
+
+def bits_apart(left: np.ndarray, right: np.ndarray) -> int:
+    """The Hamming distance of two parity sketches, the longer one folded to the other's length."""
+    while len(left) != len(right):
+        if len(left) < len(right):
+            left, right = right, left
+        left = left[:len(left) // 2] ^ left[len(left) // 2:]
+    return int(np.bitwise_count(left ^ right).sum())
 
 
 def shingle_profiles(docs: DataFrame, size: int, percent: int, id_column: str, text_column: str) -> DataFrame:
-    """``doc_id, n_shingles, whole, keys``: set size, a hash of the whole set, and its join keys."""
+    """For each document the set's size, a hash of all of it, its parity bits, and its keys in both bands."""
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in slices(texts):
                 sets = shingle_sets(texts[a:b], size)
+                keys = [sketch_keys(s, percent) for s in sets]
+                spare = [[cells_of(band, percent)[1] for band in size_bands(max(1, len(s)), percent)] for s in sets]
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[a:b].to_numpy(), "n_shingles": [len(s) for s in sets],
                     "whole": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                    "keys": [sketch_keys(s, percent) for s in sets]})
+                    "bits": [parity_bits(s).tobytes() for s in sets],
+                    "own_keys": [k[0] for k in keys], "next_keys": [k[1] for k in keys], "spare": spare})
 
     rows = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInPandas(profile, "doc_id long, n_shingles long, whole long, keys array<long>")
+    return rows.mapInPandas(profile, "doc_id long, n_shingles long, whole long, bits binary, "
+                                    "own_keys array<long>, next_keys array<long>, spare array<int>")
+
+
+def _screen(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` with a lower bound ``low`` of their distance (1 - similarity), and whether they may link."""
+    def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            apart = np.array([bits_apart(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8))
+                              for x, y in zip(batch["a_bits"], batch["b_bits"])], float)
+            total = (batch["a_size"] + batch["b_size"]).to_numpy()
+            apart = np.maximum(apart, np.abs(batch["a_size"] - batch["b_size"]).to_numpy())
+            low = 2 * apart / (total + apart)
+            yield batch[["a", "b"]].assign(low=low, near=low <= 1 - percent / 100 + 1e-9)
+
+    sides = [profiles.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"{x}_size"),
+                             F.col("bits").alias(f"{x}_bits")) for x in "ab"]
+    return pairs.join(sides[0], "a").join(sides[1], "b").select(
+        "a", "b", "a_size", "b_size", "a_bits", "b_bits").mapInPandas(bound, "a long, b long, low double, near boolean")
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int, id_column: str,
             text_column: str) -> DataFrame:
-    """The pairs ``a, b`` with ``linked`` and their ``distance`` (1 - similarity), from the full sets."""
+    """The pairs ``a, b`` with ``linked`` and their ``distance``, from the full sets."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
@@ -150,31 +187,52 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     known = copies.select(F.col("b").alias("doc_id"))
     if copies.count() <= BROADCAST_IDS:
         known = F.broadcast(known)
-    cells = profiles.join(known, "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
-    leaders = cells.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")) \
+    single = profiles.join(known, "doc_id", "left_anti")
+    cells = single.select("doc_id", F.lit(0).alias("band"), F.explode("own_keys").alias("key")).union(
+        single.select("doc_id", F.lit(1), F.explode("next_keys")))
+    # Linked documents agree in more cells than each may leave out, so each leaves out those that
+    # most documents have: empty ones and those filled by passages that many texts share.
+    common = cells.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    spare = profiles.select("doc_id", F.col("n_shingles").alias("size"),
+                            F.posexplode("spare").alias("band", "spare")).distinct()
+    order = Window.partitionBy("doc_id", "band").orderBy(F.desc("n"), "key")
+    shared = cells.join(common, "key").withColumn("place", F.row_number().over(order)).join(
+        spare, ["doc_id", "band"]).where("place > spare").select("key", "doc_id", "size")
+    shared = keep(shared, "cells")
+    leaders = shared.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")) \
         .where("leader < last").select("key", "leader")
-    shared = keep(cells.join(leaders, "key"), "shared")
-
-    pairs = shared.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    first = keep(_verify(keep(pairs, "pairs"), docs, size, percent, id_column, text_column), "first")
+    shared = keep(shared.join(leaders, "key"), "shared")
+
+    def compare(pairs: DataFrame, name: str) -> DataFrame:
+        """``a, b, linked`` and the bounds ``low`` and ``high`` of the distance."""
+        screened = keep(_screen(keep(pairs, f"{name}-pairs"), profiles, percent), f"{name}-screened")
+        near = _verify(screened.where("near").select("a", "b"), docs, size, percent, id_column, text_column)
+        far = screened.where("not near").select("a", "b", F.lit(False).alias("linked"), "low", F.lit(1.0).alias("high"))
+        return keep(near.select("a", "b", "linked", F.col("distance").alias("low"), F.col("distance").alias("high"))
+                    .union(far), name)
+
+    first = compare(shared.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
+                    .distinct(), "first")
     groups = connected_components(first.where("linked").select("a", "b"))
 
     # What is left: members of one cell in different groups. Distance is a metric, so two
     # members cannot link when their distances to the leader differ by more than the limit.
-    rest = shared.join(first.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), "distance"),
+    rest = shared.join(first.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), "low", "high"),
                        ["leader", "doc_id"])
     rest = rest.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
-        "key", "doc_id", "distance", F.coalesce("component", "doc_id").alias("component"))
-    mixed = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("key")
+        "key", "doc_id", "size", "low", "high", F.coalesce("component", "doc_id").alias("component"))
+    mixed = rest.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")) \
+        .where("first < last").select("key")
     rest = keep(rest.join(mixed, "key"), "rest")
-    one, other = rest.alias("one"), rest.alias("other")
+    one, other, limit = rest.alias("one"), rest.alias("other"), 1 - percent / 100 + 1e-9
     open_pairs = one.join(other, (F.col("one.key") == F.col("other.key"))
                           & (F.col("one.doc_id") < F.col("other.doc_id"))
                           & (F.col("one.component") != F.col("other.component"))
-                          & (F.abs(F.col("one.distance") - F.col("other.distance")) <= 1 - percent / 100 + 1e-9)) \
+                          & (100 * F.least("one.size", "other.size") >= percent * F.greatest("one.size", "other.size"))
+                          & (F.col("one.low") - F.col("other.high") <= limit)
+                          & (F.col("other.low") - F.col("one.high") <= limit)) \
         .select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
-    second = keep(_verify(keep(open_pairs, "open"), docs, size, percent, id_column, text_column), "second")
+    second = compare(open_pairs, "second")
 
     links = copies.union(first.where("linked").select("a", "b")).union(second.where("linked").select("a", "b"))
     final = connected_components(links).withColumnRenamed("node", "doc_id")

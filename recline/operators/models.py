@@ -168,12 +168,15 @@ def train_implicit(plays: DataFrame, rank: int = 10, iterations: int = 5, reg: f
     symmetric in users and artists, so artists are given to ALS as its
     "users": the final half-step then solves every artist vector exactly,
     given the user vectors.
+
+    ``blocks`` is the number of blocks of each side, and so of tasks in each
+    half-step; by default as many as the cluster runs at once.
     """
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, alpha=alpha, seed=seed,
               implicitPrefs=True, userCol="artist_id", itemCol="user_id", ratingCol="plays",
               nonnegative=False, coldStartStrategy="drop")
-    if blocks:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    blocks = blocks or plays.sparkSession.sparkContext.defaultParallelism
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     fitted = als.fit(plays.select("user_id", "artist_id", "plays"))
     return FactorModel(name, fitted.itemFactors, fitted.userFactors)
 

@@ -34,7 +34,7 @@ ALIAS_COLUMNS = ["file", "line_no", "artist_id", "canonical_id"]
 _SCORE = f"(?:{MISSING_TOKEN}|{DECIMAL_TOKEN})"
 # A well-formed linkage record once trailing empty fields are gone: two ids,
 # nine scores, a true/false flag in any case, then anything (ignored).
-_LINKAGE_SHAPE = rf"^{INT_TOKEN},{INT_TOKEN}(?:,{_SCORE}){{{N_SCORES}}},(?i:true|false)(?:,.*)?\z"
+_LINKAGE_SHAPE = rf"^{INT_TOKEN},{INT_TOKEN}(?:,{_SCORE}){{{N_SCORES}}},(?i:true|false)(?s:,.*)?\z"
 _PLAY_SHAPE = rf"^{INT_TOKEN} {INT_TOKEN} {INT_TOKEN}\z"
 
 

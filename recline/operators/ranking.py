@@ -139,6 +139,10 @@ def _blocks(df: DataFrame, count: int, size: int, prefix: str) -> tuple[DataFram
     ), n_blocks
 
 
+# User vectors, counted once for each artist block, up to which they may be broadcast.
+REPEATED_ROWS = 500_000
+
+
 def top_scored(user_factors: DataFrame, artist_factors: DataFrame, n: int,
                exclude: DataFrame | None = None,
                user_block: int = USER_BLOCK, artist_block: int = ARTIST_BLOCK,
@@ -162,8 +166,10 @@ def top_scored(user_factors: DataFrame, artist_factors: DataFrame, n: int,
         return spark.createDataFrame([], "user_id int, rank int, artist_id int, score double")
     ublocks, nu = _blocks(users, n_users, user_block, "u")
     ablocks, na = _blocks(artists, n_artists, artist_block, "a")
-    pairs = ublocks.withColumn("ab", F.explode(F.sequence(F.lit(0), F.lit(na - 1)))) \
-        .join(ablocks, "ab")
+    repeated = ublocks.withColumn("ab", F.explode(F.sequence(F.lit(0), F.lit(na - 1))))
+    if n_users * na > REPEATED_ROWS:  # the optimizer's estimate does not see the repetition
+        repeated = repeated.hint("merge")
+    pairs = repeated.join(ablocks, "ab")
     if exclude is not None:
         heard = exclude.select(F.col("user_id").alias("u"), F.col("artist_id").alias("a")).distinct() \
             .withColumn("ub", F.pmod(F.xxhash64(F.col("u")), F.lit(nu)).cast("int")) \
@@ -172,7 +178,7 @@ def top_scored(user_factors: DataFrame, artist_factors: DataFrame, n: int,
         pairs = pairs.join(heard, ["ub", "ab"], "left")
     else:
         pairs = pairs.withColumn("heard", F.lit(None).cast("array<struct<u:int,a:int>>"))
-    pairs = pairs.repartition(max(1, min(nu * na, spark.sparkContext.defaultParallelism * 4)))
+    pairs = pairs.repartition(nu * na)  # a task for each pair of blocks, whatever their number
     scored = pairs.select("uids", "uvecs", "aids", "avecs",
                           F.col("heard.u").alias("hu"), F.col("heard.a").alias("ha")) \
         .mapInPandas(_block_top(int(n), int(chunk_rows)), _SCORED)

@@ -20,6 +20,8 @@ from recline.session import cut_lineage
 from recline.functions.keys import line_key, line_uniform, uniform
 
 PREVIEW_CAP = 100
+# The highest Poisson rate drawn at once; exp(-rate) must stay well above zero.
+MAX_RATE = 200
 # Above this size an exact-size sample is cut by a distributed rank rather
 # than merged into one task.
 TOP_N_MERGE_LIMIT = 100_000
@@ -65,22 +67,22 @@ def _with_copies(df: DataFrame, fraction: float, seed) -> DataFrame:
     Rows whose draw falls below P(K = 0) are dropped by one comparison before
     K is looked up in the cumulative table, so the table lookup (which
     evaluates the keyed draw once per table entry) only runs on rows that
-    are drawn at least once.
+    are drawn at least once. A rate above ``MAX_RATE`` is split into equal
+    parts with a keyed draw each: sums of Poisson draws are Poisson again, and
+    each part's table stays short and exact.
     """
-    if fraction > 1000:
-        # Far beyond one copy per row the Poisson table grows long; every row
-        # then gets a generous fixed number of copies and the caller's keyed
-        # order decides which of them are drawn.
-        copies = F.lit(int(math.ceil(fraction + 6 * math.sqrt(fraction) + 10)))
-        drawn = df
-    else:
-        table = _poisson_cdf(float(fraction))
-        u = line_uniform(seed)
-        drawn = df.filter(u >= F.lit(table[0]))
-        copies = F.size(F.filter(F.array(*[F.lit(c) for c in table]), lambda c: c <= u))
+    parts = max(1, math.ceil(fraction / MAX_RATE))
+    table = _poisson_cdf(float(fraction) / parts)
+    drawn, u = df.withColumn("_part", F.lit(0)), line_uniform(seed)
+    if parts > 1:
+        drawn = df.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        u = uniform(seed, F.concat_ws(":", line_key(), F.col("_part").cast("string")))
+    drawn = drawn.filter(u >= F.lit(table[0]))
+    copies = F.size(F.filter(F.array(*[F.lit(c) for c in table]), lambda c: c <= u))
+    first = F.col("_part").cast("long") * len(table)
     return drawn.withColumn("_copies", copies).filter(F.col("_copies") > 0) \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))) \
-        .drop("_copies")
+        .withColumn("_copy", F.explode(F.sequence(first + 1, first + F.col("_copies")))) \
+        .drop("_copies", "_part")
 
 
 def sample_with_replacement(df: DataFrame, fraction: float = 1e-6, seed: int = 0) -> DataFrame:

@@ -15,7 +15,7 @@ from recline.operators import parsing, profiling, sampling
 from recline.operators.parsing import KEPT, LENIENT, LINKAGE_COLUMNS, MALFORMED, SKIPPED, STRICT
 from recline.plans.inputs import Inputs
 from recline.session import run_dir
-from recline.sources.tables import exists, write_json_lines
+from recline.sources.tables import exists, is_complete, write_json_lines
 
 LINE_COLUMNS = ["file", "line_no", "line"]
 PART = "part"
@@ -28,6 +28,12 @@ _WIDE_SCHEMA = ", ".join(
     for f in _WIDE_FIELDS)
 
 
+# Types of all columns that ingested tables have, so that an empty table can be read back.
+_TYPES = {"file": "string", "line_no": "bigint", "id1": "int", "id2": "int", "scores": "array<double>",
+          "matched": "boolean", "user_id": "int", "artist_id": "int", "plays": "double",
+          "canonical_id": "int", "name": "string"}
+
+
 def write_ingested(classified: DataFrame, columns: list[str], out: str, mode: str,
                    source: str, sort_by: list[str] | None = None) -> None:
     """Write typed rows and quarantined lines in one pass.
@@ -57,15 +63,14 @@ def write_ingested(classified: DataFrame, columns: list[str], out: str, mode: st
 
 
 def read_records(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
-    """Typed rows written by ``write_ingested``."""
-    return spark.read.parquet(out).filter(F.col(PART) == "records").select(*columns)
+    """Typed rows written by ``write_ingested``; none when nothing was written."""
+    schema = ", ".join(f"{c} {_TYPES[c]}" for c in columns)
+    return spark.read.schema(f"{schema}, {PART} string").parquet(out).filter(F.col(PART) == "records").select(*columns)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Quarantined lines written by ``write_ingested`` (``file, line_no, line, reason``)."""
-    df = spark.read.parquet(out)
-    if "line" not in df.columns:
-        return spark.createDataFrame([], "file string, line_no bigint, line string, reason string")
+    df = spark.read.schema(f"file string, line_no bigint, line string, reason string, {PART} string").parquet(out)
     return df.filter(F.col(PART) == "quarantine").select("file", "line_no", "line", "reason")
 
 
@@ -281,6 +286,8 @@ def incremental_profile(spark: SparkSession, folder: str, name: str = "incoming"
     """
     inputs = Inputs(spark, folder)
     if archive is not None and exists(spark, archive):
+        if not is_complete(spark, archive):
+            raise ValueError(f"the profile archive {archive} was never completed; name another folder")
         base = spark.read.schema(inputs.score_profiles().schema).parquet(archive)
         seeded = True
     else:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,13 +58,21 @@ def prepared_table(spark: SparkSession, folder: str, path: str | None = None) ->
     return VersionedTable(spark, path or stable_dir(spark, "prepared_plays", folder.rstrip("/")))
 
 
+def _input_state(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """One number for the play and alias files as they are now, from their sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+        .load([inputs.path("play_lines"), inputs.path("alias_lines")])
+    return files.select(F.xxhash64("length", "modificationTime").cast("decimal(38,0)").alias("file")).agg(
+        F.coalesce(F.sum("file"), F.lit(0)).cast("string").alias("state"))
+
+
 def prepare_plays(spark: SparkSession, folder: str, refresh: bool = False,
                   path: str | None = None) -> DataFrame:
     """The training table: lenient plays with aliases applied one hop.
 
-    Built once and then reused: a committed build is read back without
-    touching the raw lines; ``refresh=True`` or a missing build triggers a
-    new one. A build writes the prepared rows together with the malformed
+    Built once and then reused, also by later applications: a committed build
+    is read back without touching the raw lines. ``refresh=True``, a missing
+    build or input files that have changed since trigger a new one. A build writes the prepared rows together with the malformed
     play lines (one pass over the plays) and the malformed alias lines.
     Rows are sorted by user and artist within each task before writing (a
     local sort, no shuffle), so row-group statistics let per-user reads skip
@@ -72,6 +81,11 @@ def prepare_plays(spark: SparkSession, folder: str, refresh: bool = False,
     table = prepared_table(spark, folder, path)
     inputs = Inputs(spark, folder)
 
+    state = _input_state(spark, inputs).first()["state"]
+    parts = table.current_parts()
+    if parts and spark.read.schema("state string").parquet(f"{parts[-1]}/inputs").first()["state"] != state:
+        refresh = True
+
     def build(out: str) -> None:
         classified = parsing.classify_plays(inputs.play_lines())
         canonical = catalog.canonicalize(classified, inputs.resolved_aliases())
@@ -79,6 +93,7 @@ def prepare_plays(spark: SparkSession, folder: str, refresh: bool = False,
                        sort_by=["user_id", "artist_id"])
         parsing.quarantine_rows(parsing.classify_aliases(inputs.alias_lines())) \
             .write.mode("errorifexists").parquet(f"{out}/alias_quarantine")
+        spark.createDataFrame([(state,)], "state string").coalesce(1).write.parquet(f"{out}/inputs")
 
     parts = table.get_or_build(build, refresh)
     return _prepared_rows(spark, parts)
@@ -108,7 +123,7 @@ def refresh_prepared_plays(spark: SparkSession, folder: str, path: str | None =
     inputs = Inputs(spark, folder)
     known = None
     for p in parts:
-        files = spark.read.parquet(f"{p}/plays").select("file")
+        files = spark.read.schema("file string").parquet(f"{p}/plays")
         known = files if known is None else known.unionByName(files)
     known = known.distinct()
     fresh = inputs.play_lines().join(known, "file", "left_anti")
@@ -119,6 +134,7 @@ def refresh_prepared_plays(spark: SparkSession, folder: str, path: str | None =
         canonical = catalog.canonicalize(parsing.classify_plays(fresh), inputs.resolved_aliases())
         write_ingested(canonical, PLAY_COLUMNS, f"{out}/plays", LENIENT, "play",
                        sort_by=["user_id", "artist_id"])
+        _input_state(spark, inputs).write.parquet(f"{out}/inputs")
 
     return _prepared_rows(spark, table.extend(increment))
 
@@ -224,10 +240,12 @@ def plays_with_artist_names(spark: SparkSession, folder: str) -> DataFrame:
 def unnamed_artist_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Artists of the prepared plays without any name line, with their rows, users and plays."""
     plays = prepare_plays(spark, folder)
+    # Aggregated before the join, so a popular artist's rows never meet in one task.
+    per_pair = plays.groupBy("artist_id", "user_id").agg(F.count(F.lit(1)).alias("rows"), F.sum("plays").alias("plays"))
+    totals = per_pair.groupBy("artist_id").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("users"), F.sum("plays").alias("plays"))
     named = Inputs(spark, folder).artist_names().select("artist_id")
-    return plays.join(named, "artist_id", "left_anti").groupBy("artist_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("user_id").alias("users"),
-        F.sum("plays").alias("plays"))
+    return totals.join(named, "artist_id", "left_anti")
 
 
 def artist_play_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,8 +335,23 @@ def top_played(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 def saved_model(spark: SparkSession, folder: str, name: str) -> models.FactorModel:
+    """A model of the folder's factor tables, or else one that a job trained on this folder and saved."""
     inputs = Inputs(spark, folder)
-    return models.model_from_tables(inputs.user_factors(), inputs.artist_factors(), name)
+    try:
+        return models.model_from_tables(inputs.user_factors(), inputs.artist_factors(), name)
+    except models.ModelNotFoundError:
+        return models.load_model(spark, model_store(spark, folder), name)
+
+
+def model_store(spark: SparkSession, folder: str) -> str:
+    """Where models trained on an input folder are kept, across applications."""
+    return stable_dir(spark, "models", folder.rstrip("/"))
+
+
+def _refuse_taken(inputs: Inputs, name: str) -> None:
+    taken = inputs.user_factors().select("model").union(inputs.artist_factors().select("model"))
+    if not taken.filter(F.col("model") == F.lit(name)).isEmpty():
+        raise FileExistsError(f"model {name!r} already exists")
 
 
 def load_model(spark: SparkSession, folder: str, name: str = "baseline") -> DataFrame:
@@ -336,10 +369,7 @@ def save_model(spark: SparkSession, folder: str, source: str = "baseline",
     """Store a saved model's factors under a new name; refuses names in use."""
     models.check_model_name(name)
     inputs = Inputs(spark, folder)
-    taken = inputs.user_factors().select("model").union(inputs.artist_factors().select("model")) \
-        .filter(F.col("model") == F.lit(name)).limit(1).count()
-    if taken:
-        raise FileExistsError(f"model {name!r} already exists")
+    _refuse_taken(inputs, name)
     model = saved_model(spark, folder, source)
     root = root or run_dir(spark, "model_store")
     models.save_model(model, root, name)
@@ -353,21 +383,26 @@ def train_implicit_als(spark: SparkSession, folder: str, rank: int = 10, iterati
     return model.factor_rows()
 
 
-def train_and_save_model(spark: SparkSession, folder: str, name: str = "trained",
+def train_and_save_model(spark: SparkSession, folder: str, name: str | None = None,
                          rank: int = 10, iterations: int = 5, reg: float = 0.01,
-                         alpha: float = 1.0, seed: int = 0, root: str | None = None) -> DataFrame:
+                         alpha: float = 1.0, seed: int = 0, root: str | None = None,
+                         blocks: int | None = None) -> DataFrame:
     """Prepare plays (or reuse them), fit implicit ALS, save under ``name``, return the factors.
 
+    Without a name a new one is made. All jobs on this folder find the model by
+    its name, also after a restart; a name in use is refused.
+
     The elapsed seconds of preparation, fitting and saving are logged and kept
     in the stored model's ``_model`` record.
     """
-    models.check_model_name(name)
-    root = root or run_dir(spark, "model_store")
+    name = models.check_model_name(f"trained-{uuid.uuid4().hex[:12]}" if name is None else name)
+    _refuse_taken(Inputs(spark, folder), name)
+    root = root or model_store(spark, folder)
     if exists(spark, models.model_path(root, name)):
         raise FileExistsError(f"model {name!r} already exists under {root}")
     start = time.monotonic()
     plays = prepare_plays(spark, folder)
-    model = models.train_implicit(plays, rank, iterations, reg, alpha, seed, name=name)
+    model = models.train_implicit(plays, rank, iterations, reg, alpha, seed, name=name, blocks=blocks)
     models.save_model(model, root, name, started=start)
     return models.load_model(spark, root, name).factor_rows()
 
@@ -417,17 +452,26 @@ def _plays_users(plays: DataFrame, users) -> DataFrame:
     return plays if users is None else recommend.plays_of(plays, users)
 
 
+def _listed(spark: SparkSession, users) -> DataFrame | None:
+    """The users parameter of a job (an id, ids or a DataFrame) as a table, or None for all."""
+    if users is None or isinstance(users, DataFrame):
+        return users
+    ids = [users] if isinstance(users, int) else users
+    return spark.createDataFrame([(int(u),) for u in ids], "user_id int")
+
+
 def recommend_new(spark: SparkSession, folder: str, model: str = "baseline", users=None) -> DataFrame:
     """Five recommendations per user after removing their five most played artists."""
     plays = _plays_users(prepare_plays(spark, folder), users)
-    return recommend.recommend_new(saved_model(spark, folder, model), plays, 5, 10, "top")
+    return recommend.recommend_new(saved_model(spark, folder, model), plays, 5, 10, "top", _listed(spark, users))
 
 
 def recommend_unheard(spark: SparkSession, folder: str, model: str = "baseline", k: int = 5,
                       users=None) -> DataFrame:
     """Each user's k best artists among those they never played."""
     plays = _plays_users(prepare_plays(spark, folder), users)
-    return recommend.recommend_new(saved_model(spark, folder, model), plays, k, exclude="all")
+    return recommend.recommend_new(saved_model(spark, folder, model), plays, k, exclude="all",
+                                   users=_listed(spark, users))
 
 
 def spot_check_all_users(spark: SparkSession, folder: str, model: str = "baseline") -> DataFrame:

@@ -80,10 +80,21 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/recline/runs/{job}/{uuid.uuid4().hex}"
 
 
+def stable_root(spark: SparkSession) -> str:
+    """The shared folder as configured, the same for every application.
+
+    ``getCheckpointDir`` ends in an id that Spark adds for each application;
+    what must survive a restart lies beside that id, not below it.
+    """
+    own = shared_dir(spark)
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    return (named or own.rsplit("/", 1)[0]).rstrip("/")
+
+
 def stable_dir(spark: SparkSession, job: str, key: str) -> str:
-    """A folder below the shared folder that is the same for every run with ``key``."""
+    """A folder below the shared folder that is the same for every run and application with ``key``."""
     digest = uuid.uuid5(uuid.NAMESPACE_URL, key).hex
-    return f"{shared_dir(spark)}/recline/{job}/{digest}"
+    return f"{stable_root(spark)}/recline/{job}/{digest}"
 
 
 def cut_lineage(df):

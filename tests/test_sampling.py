@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import lines_df, plays_df
@@ -64,3 +65,14 @@ def test_distributed_cut_matches_merge(spark, monkeypatch):
     monkeypatch.setattr(sampling, "TOP_N_MERGE_LIMIT", 10)
     large = keys(sampling.smallest_by(plays.repartition(7), 123, ["k", "file", "line_no"]))
     assert small == large
+
+
+@pytest.mark.parametrize("rate", [800, 1500])
+def test_high_rates_are_still_poisson(spark, rate):
+    lines = lines_df(spark, [f"row {k}" for k in range(200)])
+    copies = [r["n"] for r in sampling.sample_with_replacement(lines, rate, seed=3).groupBy("line_no").agg(
+        F.count("*").alias("n")).collect()]
+    mean = sum(copies) / 200
+    spread = sum((n - mean) ** 2 for n in copies) / 199
+    assert len(copies) == 200 and abs(mean - rate) < 5 * (rate / 200) ** 0.5
+    assert 0.6 * rate < spread < 1.5 * rate

@@ -9,7 +9,7 @@ def test_stable_and_run_folders(spark):
     a = session.stable_dir(spark, "prepared_plays", "/data/tables")
     b = session.stable_dir(spark, "prepared_plays", "/data/tables")
     c = session.stable_dir(spark, "prepared_plays", "/data/other")
-    assert a == b != c and a.startswith(session.shared_dir(spark))
+    assert a == b != c and a.startswith(session.stable_root(spark))
     assert session.run_dir(spark, "job") != session.run_dir(spark, "job")
 
 

@@ -36,6 +36,7 @@ from recline.session import run_dir
 
 # An id list up to this many rows is broadcast (16 bytes a row); a longer one is joined by shuffle.
 BROADCAST_IDS = 2_000_000
+COARSE = 8  # 64-bit words of the short parity sketch that joins compare in place
 
 
 def size_bands(size: int, percent: int) -> tuple[int, int]:
@@ -80,6 +81,12 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(flips & 1)
 
 
+def coarse_bits(shingles: np.ndarray) -> np.ndarray:
+    """The same with a fixed number of bits, as 64-bit integers."""
+    flips = np.bincount((shingles & np.uint64(64 * COARSE - 1)).astype(np.int64), minlength=64 * COARSE)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def bits_apart(left: np.ndarray, right: np.ndarray) -> int:
     """The Hamming distance of two parity sketches, the longer one folded to the other's length."""
     while len(left) != len(right):
@@ -101,12 +108,13 @@ def shingle_profiles(docs: DataFrame, size: int, percent: int, id_column: str, t
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[a:b].to_numpy(), "n_shingles": [len(s) for s in sets],
                     "whole": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
+                    "coarse": [coarse_bits(s) for s in sets],
                     "bits": [parity_bits(s).tobytes() for s in sets],
                     "own_keys": [k[0] for k in keys], "next_keys": [k[1] for k in keys], "spare": spare})
 
     rows = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInPandas(profile, "doc_id long, n_shingles long, whole long, bits binary, "
+    return rows.mapInPandas(profile, "doc_id long, n_shingles long, whole long, coarse array<long>, bits binary, "
                                     "own_keys array<long>, next_keys array<long>, spare array<int>")
 
 
@@ -216,19 +224,24 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     groups = connected_components(first.where("linked").select("a", "b"))
 
     # What is left: members of one cell in different groups. Distance is a metric, so two
-    # members cannot link when their distances to the leader differ by more than the limit.
+    # members cannot link when their distances to the leader differ by more than the limit. Nor can
+    # they when their short sketches differ in more bits than linked sets differ in shingles.
     rest = shared.join(first.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), "low", "high"),
                        ["leader", "doc_id"])
     rest = rest.join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
         "key", "doc_id", "size", "low", "high", F.coalesce("component", "doc_id").alias("component"))
     mixed = rest.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")) \
         .where("first < last").select("key")
-    rest = keep(rest.join(mixed, "key"), "rest")
+    coarse = profiles.select("doc_id", "coarse").dropDuplicates(["doc_id"])
+    rest = keep(rest.join(mixed, "key").join(coarse, "doc_id"), "rest")
     one, other, limit = rest.alias("one"), rest.alias("other"), 1 - percent / 100 + 1e-9
+    differing = sum(F.bit_count(F.get("one.coarse", F.lit(k)).bitwiseXOR(F.get("other.coarse", F.lit(k))))
+                    for k in range(COARSE))
     open_pairs = one.join(other, (F.col("one.key") == F.col("other.key"))
                           & (F.col("one.doc_id") < F.col("other.doc_id"))
                           & (F.col("one.component") != F.col("other.component"))
                           & (100 * F.least("one.size", "other.size") >= percent * F.greatest("one.size", "other.size"))
+                          & ((100 + percent) * differing <= (100 - percent) * (F.col("one.size") + F.col("other.size")))
                           & (F.col("one.low") - F.col("other.high") <= limit)
                           & (F.col("other.low") - F.col("one.high") <= limit)) \
         .select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()

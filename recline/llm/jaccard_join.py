@@ -3,11 +3,12 @@
 Every shingle set gets a parity sketch: its shingles are dealt over the
 sketch's cells by hash, and each cell holds the exclusive-or of the hashes it
 got. A shingle that only one of two sets has changes one cell, so the number of
-differing cells is at most the size of the symmetric difference. Two sets of
-similar size that reach the threshold differ in at most ``d`` shingles; with
-``d + 1 + s`` cells, at least ``s + 1`` cells must agree. So each document may
-leave out the ``s`` cells that most others have too, and joining on the single
-cells that remain, separately for each band of sizes, still finds every link.
+differing cells is at most the size of the symmetric difference. A set that
+reaches the threshold with a partner differs from it in at most ``d`` shingles,
+so among the first ``d + 1 + s`` cells in an order that both follow, at least
+``s + 1`` agree. Each document needs only so many, and may then leave out the
+``s`` that most others have too; joining on the single cells that remain,
+separately for each band of sizes, still finds every link.
 
 Candidates are first screened by a second, plain parity sketch of about one bit
 for each shingle: the sketches' Hamming distance is again at most the symmetric
@@ -39,39 +40,46 @@ BROADCAST_IDS = 2_000_000
 COARSE = 8  # 64-bit words of the short parity sketch that joins compare in place
 
 
-def size_bands(size: int, percent: int) -> tuple[int, int]:
-    """The two bands in which a set of this size meets its partners.
+def size_bands(size: int, percent: int) -> list[tuple[int, int]]:
+    """The bands in which a set of this size meets its partners, each with the most shingles they differ in.
 
-    Band k holds sizes from (100/percent)**k on; partners differ by one band at most.
+    Band k holds sizes from base**k on. A pair meets in the band of its smaller
+    set, so a set that may have partners in the band below takes part there too.
     """
-    band = int(math.log(size) / math.log(100 / percent) + 1e-9)
-    return band, band + 1
+    base = max(2.0, 100 / percent)
+    band = int(math.log(size) / math.log(base) + 1e-9)
+    lowest = base ** band
+    share = (100 - percent) / (100 + percent)
+    bands = [(band, int(share * (size + size * 100 / percent) + 1e-9))]
+    if band and size * percent < 100 * lowest:
+        bands.append((band - 1, int(share * (size + lowest) + 1e-9)))
+    return bands
 
 
 def cells_of(band: int, percent: int) -> tuple[int, int]:
-    """For a band, the number of sketch cells and how many of them a set may leave out.
-
-    Sets that reach the threshold differ in at most (100 - p) / (100 + p) of
-    their summed sizes, so with ``spare`` cells more than needed they agree in
-    at least ``spare + 1``.
-    """
-    largest = (100 / percent) ** (band + 1)
-    differing = int((100 - percent) / (100 + percent) * 2 * largest + 1e-9)
-    spare = 1 + differing // 4 if differing else 0
+    """For a band, the number of sketch cells and how many common ones a set may leave out."""
+    base = max(2.0, 100 / percent)
+    differing = int((100 - percent) / percent * base ** (band + 1) + 1e-9)
+    spare = 1 + int((100 - percent) / percent * base ** band) // 4 if differing else 0
     return differing + 1 + spare, spare
 
 
 def sketch_keys(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
-    """The join keys of a shingle set: one for each cell of its sketch, for each of its two bands."""
+    """The join keys of a shingle set in each of its one or two bands: the first cells of its sketch.
+
+    Filled cells come first, then the order is that of the keys, so two sets
+    put the cells in which they agree in the same order.
+    """
     keys = []
-    for band in size_bands(len(shingles), percent) if len(shingles) else ():
-        cells, _ = cells_of(band, percent)
+    for band, differing in size_bands(len(shingles), percent) if len(shingles) else ():
+        cells, spare = cells_of(band, percent)
         cell = ((shingles >> np.uint64(20)) % np.uint64(cells)).astype(np.int64)
         sketch = np.zeros(cells, np.uint64)
         np.bitwise_xor.at(sketch, cell, shingles)
         at = np.arange(cells, dtype=np.uint64)
-        keys.append(mix(sketch ^ mix(at + np.uint64(band << 40))).view(np.int64))
-    return keys or [np.zeros(0, np.int64)] * 2
+        key = mix(sketch ^ mix(at + np.uint64(band << 40))).view(np.int64)
+        keys.append(key[np.lexsort((key, sketch == 0))[:differing + 1 + spare]])
+    return keys + [np.zeros(0, np.int64)] * (2 - len(keys))
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
@@ -104,18 +112,18 @@ def shingle_profiles(docs: DataFrame, size: int, percent: int, id_column: str, t
             for a, b in slices(texts):
                 sets = shingle_sets(texts[a:b], size)
                 keys = [sketch_keys(s, percent) for s in sets]
-                spare = [[cells_of(band, percent)[1] for band in size_bands(max(1, len(s)), percent)] for s in sets]
+                spare = [[cells_of(band, percent)[1] for band, _ in size_bands(max(1, len(s)), percent)] for s in sets]
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[a:b].to_numpy(), "n_shingles": [len(s) for s in sets],
                     "whole": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
                     "coarse": [coarse_bits(s) for s in sets],
                     "bits": [parity_bits(s).tobytes() for s in sets],
-                    "own_keys": [k[0] for k in keys], "next_keys": [k[1] for k in keys], "spare": spare})
+                    "own_keys": [k[0] for k in keys], "lower_keys": [k[1] for k in keys], "spare": spare})
 
     rows = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     return rows.mapInPandas(profile, "doc_id long, n_shingles long, whole long, coarse array<long>, bits binary, "
-                                    "own_keys array<long>, next_keys array<long>, spare array<int>")
+                                    "own_keys array<long>, lower_keys array<long>, spare array<int>")
 
 
 def _screen(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
@@ -197,7 +205,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
         known = F.broadcast(known)
     single = profiles.join(known, "doc_id", "left_anti")
     cells = single.select("doc_id", F.lit(0).alias("band"), F.explode("own_keys").alias("key")).union(
-        single.select("doc_id", F.lit(1), F.explode("next_keys")))
+        single.select("doc_id", F.lit(1), F.explode("lower_keys")))
     # Linked documents agree in more cells than each may leave out, so each leaves out those that
     # most documents have: empty ones and those filled by passages that many texts share.
     common = cells.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")

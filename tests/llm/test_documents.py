@@ -11,7 +11,9 @@ import pytest
 from recline.llm.components import connected_components
 from recline.llm.decontamination import common_subsequence, drop_leaks, find_leaks
 from recline.llm.edit_fingerprints import fingerprint_texts, similar_documents
-from recline.llm.jaccard_join import bits_apart, drop_near_duplicates, jaccard_components, parity_bits
+from recline.llm.jaccard_join import (
+    bits_apart, cells_of, drop_near_duplicates, jaccard_components, parity_bits, size_bands, sketch_keys,
+)
 from recline.llm.line_dedup import drop_boilerplate_lines
 from recline.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
 from recline.llm.words import hash_words, shingle_sets
@@ -167,3 +169,21 @@ def test_toxicity_learns_stems_and_survives_odd_rows(spark):
 
 def test_shingles_of_short_texts():
     assert [len(s) for s in shingle_sets([None, "", "a", "a b c", "a b c d e", "x x x x x x"], 4)] == [0, 0, 1, 1, 2, 1]
+
+
+def test_sets_at_the_threshold_agree_in_more_cells_than_they_may_leave_out():
+    random = np.random.default_rng(1)
+    for percent in (50, 80, 85, 95):
+        for _ in range(300):
+            small = int(np.exp(random.uniform(0, 6)))
+            large = int(small * random.uniform(1, 100 / percent))
+            common = -(-percent * (small + large) // (100 + percent))
+            if common > small:
+                continue
+            shingles = random.integers(0, 2**63, small + large - common, dtype=np.uint64)
+            sides = []
+            for own in (shingles[:small], shingles[small - common:]):
+                bands = [band for band, _ in size_bands(len(own), percent)]
+                sides.append(dict(zip(bands, sketch_keys(own, percent))))
+            assert any(len(np.intersect1d(sides[0][band], sides[1][band])) > cells_of(band, percent)[1]
+                       for band in sides[0].keys() & sides[1].keys())

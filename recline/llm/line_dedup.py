@@ -2,7 +2,8 @@
 
 Within each site, the number of pages that contain a line is divided by the
 site's number of pages; a line above the ratio is boilerplate there and is cut
-from the site's pages. Pages of a site with equal text count once, so copies of
+from the site's pages. Footers, licenses and notices often stand on only a few
+per cent of a site's pages, so the ratio lies below that. Pages of a site with equal text count once, so copies of
 one page do not turn its own lines into boilerplate.
 """
 
@@ -22,7 +23,7 @@ def _key(line) -> F.Column:
 
 
 def boilerplate_lines(docs: DataFrame, site_column: str = "source", text_column: str = "text",
-                      ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+                      ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """``site, line_key, pages, site_pages`` of each line on more than ``ratio`` of its site's pages.
 
     A line must also be on ``min_pages`` different pages, so small sites lose
@@ -41,7 +42,7 @@ def boilerplate_lines(docs: DataFrame, site_column: str = "source", text_column:
 
 
 def drop_boilerplate_lines(docs: DataFrame, site_column: str = "source", text_column: str = "text",
-                           ratio: float = 0.1, min_pages: int = 5, dropped_column: str | None = None) -> DataFrame:
+                           ratio: float = 0.01, min_pages: int = 5, dropped_column: str | None = None) -> DataFrame:
     """The documents with their site's boilerplate lines cut from the text; all rows and columns stay.
 
     A null text stays null. ``dropped_column`` adds the number of lines cut.

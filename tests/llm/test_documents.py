@@ -108,6 +108,15 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert drop_boilerplate_lines(docs.limit(0)).count() == 0
 
 
+def test_boilerplate_is_cut_at_every_share_that_it_may_have(spark):
+    pages = {"on half": 200, "on a tenth": 40, "on a twentieth": 20, "on a fiftieth": 8, "by chance": 4}
+    rows = [(k, "site", "\n".join([f"own {k}"] + [line for line, n in pages.items() if k * n % 400 < n]))
+            for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    left = [line for r in drop_boilerplate_lines(docs).collect() for line in r["text"].split("\n")]
+    assert sorted(left) == sorted([f"own {k}" for k in range(400)] + ["by chance"] * 4)
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(5)
     base = " ".join(prose(rng, 400))

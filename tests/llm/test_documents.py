@@ -144,6 +144,24 @@ def test_leaks_are_found_in_copies_and_rewordings_only(spark):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5, 6]
 
 
+def test_reworded_items_are_found_wherever_enough_words_are_left(spark):
+    rng = random.Random(11)
+    vocabulary = prose(rng, 3000)
+    items = [rng.sample(vocabulary, rng.randrange(15, 60)) for _ in range(60)]
+    texts, expected = [], set()
+    for share in (0.6, 0.65, 0.7, 0.75, 0.8):
+        for k, item in enumerate(items):
+            passage = item[:1] + [w if rng.random() < share else rng.choice(vocabulary) for w in item[1:]]
+            left = common_subsequence(hash_words([" ".join(item)])[0], hash_words([" ".join(passage)])[0].tolist())
+            if left >= 0.55 * len(item):
+                expected.add((len(texts), k))
+            texts.append(" ".join(rng.choices(vocabulary, k=rng.randrange(60, 90)) + passage + rng.choices(vocabulary, k=70)))
+    benchmark = spark.createDataFrame([(k, " ".join(item), item[0]) for k, item in enumerate(items)],
+                                      "item_id long, text string, answer string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(docs_of(spark, texts), benchmark).collect()}
+    assert len(expected) > 150 and not expected - found
+
+
 def test_common_subsequence_matches_the_textbook_recurrence():
     rng = np.random.default_rng(2)
     for _ in range(30):

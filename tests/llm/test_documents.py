@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from recline.llm.components import connected_components
-from recline.llm.decontamination import common_subsequence, drop_leaks, find_leaks
+from recline.llm.decontamination import STRIP, common_subsequence, drop_leaks, find_leaks
 from recline.llm.edit_fingerprints import fingerprint_texts, similar_documents
 from recline.llm.jaccard_join import (
     bits_apart, cells_of, drop_near_duplicates, jaccard_components, parity_bits, size_bands, sketch_keys,
@@ -162,6 +162,22 @@ def test_reworded_items_are_found_wherever_enough_words_are_left(spark):
     assert len(expected) > 150 and not expected - found
 
 
+def test_items_and_texts_of_any_length_are_searched(spark):
+    rng = random.Random(12)
+    vocabulary = prose(rng, 3000)
+    items = [rng.sample(vocabulary, n) for n in (1, 2, 3, 5, 8, 11, 50, 200, 400, 900)]
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    around = [w for w in vocabulary if w != items[0][0]]
+    texts = [rng.choices(around, k=80) + item + rng.choices(around, k=80) for item in items]
+    texts += [rng.choices(around, k=80) + item[len(item) // 10:-len(item) // 10] for item in items[6:]]
+    texts += [items[6][:42], rng.choices(around, k=STRIP - 200) + items[8] + rng.choices(around, k=500)]
+    expected = {(k, k) for k in range(10)} | {(10 + k, 6 + k) for k in range(4)} | {(14, 6), (15, 8)}
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(docs_of(spark, map(" ".join, texts)), benchmark).collect()}
+    assert not expected - found
+    alone = find_leaks(docs_of(spark, [" ".join(items[6])]), benchmark).collect()
+    assert [r["item_id"] for r in alone] == [6]
+
+
 def test_common_subsequence_matches_the_textbook_recurrence():
     rng = np.random.default_rng(2)
     for _ in range(30):

@@ -21,7 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recline.llm.components import connected_components
 from recline.llm.words import mix, slices
+from recline.session import run_dir
 
 WALKS = 2  # independent walks; one alone now and then fails to meet again
 SLOTS = 32  # kept places of each walk
@@ -130,28 +132,71 @@ def likeness(left: Column, right: Column) -> Column:
     return F.greatest(F.lit(0.0), (equal / (WALKS * SLOTS) - 1 / 256) / (1 - 1 / 256))
 
 
+def _words(fingerprint: Column) -> Column:
+    """A fingerprint as numbers of four bytes each."""
+    return F.array(*[F.conv(F.substring(fingerprint, 8 * k + 1, 8), 16, 10).cast("long")
+                     for k in range(WALKS * SLOTS // 4)])
+
+
+def _differing(left: str, right: str) -> Column:
+    """The number of bytes in which two fingerprints given by ``_words`` differ."""
+    total = F.lit(0)
+    for k in range(WALKS * SLOTS // 4):
+        apart = F.get(left, F.lit(k)).bitwiseXOR(F.get(right, F.lit(k)))
+        # The sum carries into a byte's highest bit when any of its lower bits is set.
+        carried = apart.bitwiseAND(F.lit(0x7F7F7F7F)) + F.lit(0x7F7F7F7F)
+        total = total + F.bit_count(carried.bitwiseOR(apart).bitwiseAND(F.lit(0x80808080)))
+    return total
+
+
 def similar_documents(prints: DataFrame, least: float = 0.8) -> DataFrame:
-    """``doc_id, near_id, near``: for each document the smallest id it was found to be like, itself included.
+    """``doc_id, near_id, near``: the smallest id of each document's group, and how alike the two are.
 
     Each band samples some places of the fingerprint; documents that agree in
-    all places of a band are candidates. Every document is verified against the
-    lowest one of each of its bands, so a group of copies costs a row for each
-    member and band, never a pair for each two members.
+    all places of a band are candidates, and those alike enough are linked.
+    Groups are the connected components, so the two ends of a chain may be less
+    alike. Every document is first compared with the lowest one of each of its
+    bands, which joins most groups without a row for each two members. Members
+    of a band that are then still in different groups are compared with each
+    other.
     """
+    path = run_dir(prints.sparkSession, "similar")
+
+    def keep(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{path}/{name}")
+        return prints.sparkSession.read.parquet(f"{path}/{name}")
+
     random = np.random.default_rng(7)
     bands = []
     for band in range(BANDS):
         places = sorted(random.choice(WALKS * SLOTS, BAND_SLOTS, replace=False).tolist())
         bands.append(F.xxhash64(F.lit(band), *[F.substring("fingerprint", 2 * k + 1, 2) for k in places]))
     # Equal fingerprints need no search: the lowest id stands for them.
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    distinct = keep(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct")
     keys = distinct.select("first", F.explode(F.array(*bands)).alias("key"))
     lowest = keys.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
-    pairs = keys.join(lowest.select("key", "low"), "key").where("first <> low").select("first", "low").distinct()
+    shared = keep(keys.join(lowest.select("key", "low"), "key"), "shared")
+    pairs = shared.where("first <> low").select("first", "low").distinct()
     other = distinct.select(F.col("first").alias("low"), F.col("fingerprint").alias("other"))
-    checked = pairs.join(distinct, "first").join(other, "low").withColumn(
-        "near", likeness(F.col("fingerprint"), F.col("other"))).where(F.col("near") >= least)
-    best = checked.groupBy("fingerprint").agg(F.min(F.struct("low", "near")).alias("best"))
-    return prints.select("doc_id", "fingerprint").join(distinct, "fingerprint").join(best, "fingerprint", "left") \
-        .select("doc_id", F.coalesce("best.low", "first").alias("near_id"),
-                F.coalesce("best.near", F.lit(1.0)).alias("near"))
+    led = keep(pairs.join(distinct, "first").join(other, "low").where(
+        likeness(F.col("fingerprint"), F.col("other")) >= least).select(F.col("low").alias("a"), F.col("first").alias("b")),
+        "led")
+
+    groups = connected_components(led).withColumnRenamed("node", "first")
+    rest = shared.join(groups, "first", "left").select("key", "first", F.coalesce("component", "first").alias("component"))
+    mixed = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("key")
+    rest = keep(rest.join(mixed, "key").join(distinct.select("first", _words(F.col("fingerprint")).alias("words")), "first"),
+                "rest")
+    most = (1 - least) * (1 - 1 / 256) * WALKS * SLOTS + 1e-9
+    met = rest.alias("one").join(rest.alias("two"), (F.col("one.key") == F.col("two.key"))
+                                 & (F.col("one.first") < F.col("two.first"))
+                                 & (F.col("one.component") != F.col("two.component"))
+                                 & (_differing("one.words", "two.words") <= most)) \
+        .select(F.col("one.first").alias("a"), F.col("two.first").alias("b")).distinct()
+    final = connected_components(led.union(keep(met, "met"))).withColumnRenamed("node", "first")
+    found = distinct.join(final, "first", "left").withColumn("near_id", F.coalesce("component", "first"))
+    near = found.join(distinct.select(F.col("first").alias("near_id"), F.col("fingerprint").alias("other")), "near_id",
+                      "left").select("fingerprint", "near_id", F.coalesce(
+                          likeness(F.col("fingerprint"), F.col("other")), F.lit(1.0)).alias("near"))
+    return prints.select("doc_id", "fingerprint").join(near, "fingerprint", "left").select("doc_id", "near_id", "near")

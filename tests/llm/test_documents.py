@@ -130,6 +130,22 @@ def test_fingerprints_follow_edits(spark):
     assert groups == {0: 0, 1: 0, 2: 2, 3: 0, 4: 4, 5: 4}
 
 
+def test_similar_fingerprints_are_linked_beside_a_less_similar_family_and_in_chains(spark):
+    rng = np.random.default_rng(3)
+
+    def changed(own, places):
+        return np.where(np.isin(np.arange(64), places), own + rng.integers(1, 255, 64), own).astype(np.uint8)
+
+    base, chain = rng.integers(0, 256, (2, 64)).astype(np.uint8)
+    prints = [changed(base, rng.choice(64, 18, replace=False)) for _ in range(600)]
+    prints += [base, changed(base, [5, 40, 63])]
+    middle = changed(chain, range(8))
+    prints += [chain, middle, changed(middle, range(8, 16))]
+    table = spark.createDataFrame([(k, p.tobytes().hex()) for k, p in enumerate(prints)], "doc_id long, fingerprint string")
+    groups = {r["doc_id"]: r["near_id"] for r in similar_documents(table).collect()}
+    assert [groups[k] for k in range(600, 605)] == [600, 600, 602, 602, 602]
+
+
 def test_leaks_are_found_in_copies_and_rewordings_only(spark):
     rng = random.Random(8)
     items = [prose(rng, n) for n in (14, 30, 55, 5)]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from recline.operators import parsing, profiling, sampling
+from recline.operators import matching, parsing, profiling, sampling
 from recline.operators.parsing import KEPT, LENIENT, LINKAGE_COLUMNS, MALFORMED, SKIPPED, STRICT
 from recline.plans.inputs import Inputs
 from recline.session import run_dir
@@ -319,3 +319,36 @@ def score_histogram(spark: SparkSession, folder: str, buckets: int = 10) -> Data
         F.count(F.lit(1)).alias("values"),
         F.min("value").alias("min"), F.max("value").alias("max"))
 
+
+def patient_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record id with the group of ids that belong to the same patient."""
+    return matching.patient_groups(Inputs(spark, folder).linkage())
+
+
+def classify_pairs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """A match probability for every record, from a classifier learnt on the labelled ones.
+
+    About a fifth of the records is held out from training. The classifier is
+    stored under ``<out>/classifier``, from where ``PairClassifier.load`` reads
+    it to score later blocks.
+    """
+    out = out or run_dir(spark, "pair_classifier")
+    records = Inputs(spark, folder).linkage()
+    held = matching.hold_out(records)
+    matching.train_pair_classifier(records.where(~held)).save(spark, f"{out}/classifier")
+    classifier = matching.PairClassifier.load(spark, f"{out}/classifier")
+    return records.select("file", "line_no", "id1", "id2", "matched", held.alias("held_out"),
+                          classifier.probability().alias("probability"))
+
+
+def match_without_labels(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """A match probability for every record, learnt from the scores alone.
+
+    The share of matches and the agreement rates of both classes are stored
+    under ``<out>/agreement``.
+    """
+    out = out or run_dir(spark, "agreement_model")
+    records = Inputs(spark, folder).linkage()
+    model = matching.train_agreement_model(records)
+    model.save(spark, f"{out}/agreement")
+    return records.select("file", "line_no", "id1", "id2", model.probability().alias("probability"))

@@ -1,9 +1,10 @@
 """Implicit-feedback factor models: train, store, load, inspect and verify.
 
 A model is two factor tables, ``id, features`` for users and for artists.
-Stored models live under ``<root>/models/<name>/`` with the sides ``user``
-and ``artist``, plus a ``_model`` marker table that is written last, so a
-half-finished save is never taken for a model.
+Stored models live under ``<root>/models/<name>/``. Every save writes the sides
+``user`` and ``artist`` into a folder of its own and then a ``_model`` record
+that names it, so a half-finished save is never taken for a model and can be
+repeated.
 
 Training uses ``pyspark.ml.recommendation.ALS`` with implicit preferences
 (Hu, Koren and Volinsky, 2008): preference 1 for every play row, confidence
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
@@ -24,6 +26,7 @@ from recline.functions.vectors import has_nan, usable
 from recline.sources.tables import exists, is_complete
 
 FACTOR_COLUMNS = ["model", "side", "id", "features"]
+MODEL_RECORD = "name string, factors string, elapsed_seconds double"
 
 log = logging.getLogger(__name__)
 
@@ -96,24 +99,27 @@ def model_path(root: str, name: str) -> str:
 
 def save_model(model: FactorModel, root: str, name: str | None = None,
                started: float | None = None) -> str:
-    """Store both sides under ``<root>/models/<name>``; refuse to overwrite.
+    """Store both sides under ``<root>/models/<name>``; refuse a name in use.
 
-    The ``_model`` marker is written after both sides, so readers see either
-    a complete model or none. With ``started`` (a ``time.monotonic()``
-    reading) the marker also records the seconds spent up to the save.
+    The ``_model`` record is written after both sides, so readers see either a
+    complete model or none, and a save that was interrupted may be repeated
+    under the same name. With ``started`` (a ``time.monotonic()`` reading) the
+    record also holds the seconds spent up to the save.
     """
     spark = model.users.sparkSession
     name = check_model_name(model.name if name is None else name)
     path = model_path(root, name)
-    if exists(spark, path):
+    if is_complete(spark, f"{path}/_model"):
         raise FileExistsError(f"model {name!r} already exists at {path}")
-    model.users.select(F.col("id").cast("int").alias("id"), "features") \
-        .write.mode("errorifexists").parquet(f"{path}/user")
-    model.artists.select(F.col("id").cast("int").alias("id"), "features") \
-        .write.mode("errorifexists").parquet(f"{path}/artist")
+    factors = f"factors-{uuid.uuid4().hex}"
+    for side, rows in (("user", model.users), ("artist", model.artists)):
+        rows.select(F.col("id").cast("int").alias("id"), "features") \
+            .write.mode("errorifexists").parquet(f"{path}/{factors}/{side}")
     elapsed = None if started is None else time.monotonic() - started
-    spark.createDataFrame([(name, elapsed)], "name string, elapsed_seconds double").coalesce(1) \
-        .write.mode("errorifexists").json(f"{path}/_model")
+    # Of two savers at once, the second finds the record and fails. A record without its
+    # completion marker is left from an interrupted save and may be replaced.
+    writing = "overwrite" if exists(spark, f"{path}/_model") else "errorifexists"
+    spark.createDataFrame([(name, factors, elapsed)], MODEL_RECORD).coalesce(1).write.mode(writing).json(f"{path}/_model")
     if elapsed is not None:
         log.info("model %r trained and saved in %.1f seconds", name, elapsed)
     return path
@@ -124,7 +130,8 @@ def load_model(spark: SparkSession, root: str, name: str) -> FactorModel:
     path = model_path(root, name)
     if not is_complete(spark, f"{path}/_model"):
         raise ModelNotFoundError(f"model {name!r} not found under {root}")
-    return FactorModel(name, spark.read.parquet(f"{path}/user"), spark.read.parquet(f"{path}/artist"))
+    factors = spark.read.schema(MODEL_RECORD).json(f"{path}/_model").first()["factors"]
+    return FactorModel(name, spark.read.parquet(f"{path}/{factors}/user"), spark.read.parquet(f"{path}/{factors}/artist"))
 
 
 def load_mllib_factors(spark: SparkSession, path: str, name: str | None = None) -> FactorModel:
@@ -143,7 +150,7 @@ def load_mllib_factors(spark: SparkSession, path: str, name: str | None = None)
 
     def side(folder: str) -> DataFrame:
         return spark.read.parquet(folder).select(
-            F.col("id").cast("int").alias("id"), F.col("features").cast("array<float>").alias("features"))
+            F.col("id").cast("int").alias("id"), "features")
 
     return FactorModel(label, side(f"{root}/data/user"), side(f"{root}/data/product"))
 

@@ -20,7 +20,8 @@ from recline.operators.parsing import LENIENT, PLAY_COLUMNS
 from recline.plans.inputs import Inputs
 from recline.plans.linkage import read_records, write_ingested
 from recline.session import run_dir, stable_dir
-from recline.sources.tables import exists, write_json_lines, write_text_lines
+from recline.sources.lines import LINE_COLUMNS
+from recline.sources.tables import is_complete, write_json_lines, write_text_lines
 from recline.sources.versioned import VersionedTable
 
 
@@ -58,45 +59,65 @@ def prepared_table(spark: SparkSession, folder: str, path: str | None = None) ->
     return VersionedTable(spark, path or stable_dir(spark, "prepared_plays", folder.rstrip("/")))
 
 
-def _input_state(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """One number for the play and alias files as they are now, from their sizes and times."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
-        .load([inputs.path("play_lines"), inputs.path("alias_lines")])
+def _input_state(spark: SparkSession, path: str) -> str:
+    """One number for the files of an input table as they are now, from their sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return files.select(F.xxhash64("length", "modificationTime").cast("decimal(38,0)").alias("file")).agg(
-        F.coalesce(F.sum("file"), F.lit(0)).cast("string").alias("state"))
+        F.coalesce(F.sum("file"), F.lit(0)).cast("string")).first()[0]
+
+
+def _play_files(lines: DataFrame) -> DataFrame:
+    """The files of a line table with their time and number of lines."""
+    return lines.groupBy("file").agg(F.max("modified_at").alias("modified_at"), F.count(F.lit(1)).alias("lines"))
 
 
 def prepare_plays(spark: SparkSession, folder: str, refresh: bool = False,
                   path: str | None = None) -> DataFrame:
     """The training table: lenient plays with aliases applied one hop.
 
-    Built once and then reused, also by later applications: a committed build
-    is read back without touching the raw lines. ``refresh=True``, a missing
-    build or input files that have changed since trigger a new one. A build writes the prepared rows together with the malformed
-    play lines (one pass over the plays) and the malformed alias lines.
-    Rows are sorted by user and artist within each task before writing (a
-    local sort, no shuffle), so row-group statistics let per-user reads skip
+    Built once and then reused, also by later applications: while the input
+    files stay the same, a committed build is read back without touching the
+    raw lines. Play files that arrived since are parsed alone and appended as a
+    new part. Changed aliases concern rows already prepared, so they (like a
+    changed or missing play file, or ``refresh=True``) trigger a new build.
+
+    A build writes the prepared rows together with the malformed play lines
+    (one pass over the plays), the malformed alias lines and the list of its
+    files. Rows are sorted by user and artist within each task before writing
+    (a local sort, no shuffle), so row-group statistics let per-user reads skip
     most of the table.
     """
     table = prepared_table(spark, folder, path)
     inputs = Inputs(spark, folder)
+    now = {"plays": _input_state(spark, inputs.path("play_lines")),
+           "aliases": _input_state(spark, inputs.path("alias_lines"))}
 
-    state = _input_state(spark, inputs).first()["state"]
-    parts = table.current_parts()
-    if parts and spark.read.schema("state string").parquet(f"{parts[-1]}/inputs").first()["state"] != state:
-        refresh = True
+    def write(out: str, lines: DataFrame) -> None:
+        canonical = catalog.canonicalize(parsing.classify_plays(lines), inputs.resolved_aliases())
+        write_ingested(canonical, PLAY_COLUMNS, f"{out}/plays", LENIENT, "play", sort_by=["user_id", "artist_id"])
+        _play_files(lines).write.parquet(f"{out}/files")
+        spark.createDataFrame([(now["plays"], now["aliases"])], "plays string, aliases string") \
+            .coalesce(1).write.parquet(f"{out}/inputs")
 
     def build(out: str) -> None:
-        classified = parsing.classify_plays(inputs.play_lines())
-        canonical = catalog.canonicalize(classified, inputs.resolved_aliases())
-        write_ingested(canonical, PLAY_COLUMNS, f"{out}/plays", LENIENT, "play",
-                       sort_by=["user_id", "artist_id"])
+        write(out, inputs.play_lines())
         parsing.quarantine_rows(parsing.classify_aliases(inputs.alias_lines())) \
             .write.mode("errorifexists").parquet(f"{out}/alias_quarantine")
-        spark.createDataFrame([(state,)], "state string").coalesce(1).write.parquet(f"{out}/inputs")
 
-    parts = table.get_or_build(build, refresh)
-    return _prepared_rows(spark, parts)
+    parts = table.current_parts()
+    if refresh or not parts:
+        return _prepared_rows(spark, [table.build(build)])
+    then = spark.read.schema("plays string, aliases string").parquet(f"{parts[-1]}/inputs").first()
+    if then["aliases"] != now["aliases"]:
+        return _prepared_rows(spark, [table.build(build)])
+    if then["plays"] == now["plays"]:
+        return _prepared_rows(spark, parts)
+    known = spark.read.parquet(*[f"{p}/files" for p in parts])
+    present = _play_files(inputs.play_lines())
+    if not known.join(present, known.columns, "left_anti").isEmpty():
+        return _prepared_rows(spark, [table.build(build)])
+    fresh = inputs.play_lines().join(known.select("file"), "file", "left_anti").select(*LINE_COLUMNS)
+    return _prepared_rows(spark, table.extend(lambda out: write(out, fresh)))
 
 
 def _prepared_rows(spark: SparkSession, parts: list[str]) -> DataFrame:
@@ -109,34 +130,12 @@ def _prepared_rows(spark: SparkSession, parts: list[str]) -> DataFrame:
 
 
 def refresh_prepared_plays(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Append the play files that arrived since the prepared table was built.
+    """Bring the prepared table up to date with its inputs and return it.
 
-    Files already in the table are found from its ``file`` column (malformed
-    lines are kept in its quarantine, so every line of a file is accounted
-    for); only the lines of other files are parsed, canonicalised and
-    published as a new part. Nothing already prepared is reread or rewritten.
+    Newly arrived play files are appended; new aliases rebuild the table, so the
+    result always equals a full build (see ``prepare_plays``).
     """
-    table = prepared_table(spark, folder, path)
-    parts = table.current_parts()
-    if not parts:
-        return prepare_plays(spark, folder, path=path)
-    inputs = Inputs(spark, folder)
-    known = None
-    for p in parts:
-        files = spark.read.schema("file string").parquet(f"{p}/plays")
-        known = files if known is None else known.unionByName(files)
-    known = known.distinct()
-    fresh = inputs.play_lines().join(known, "file", "left_anti")
-    if fresh.limit(1).count() == 0:
-        return _prepared_rows(spark, parts)
-
-    def increment(out: str) -> None:
-        canonical = catalog.canonicalize(parsing.classify_plays(fresh), inputs.resolved_aliases())
-        write_ingested(canonical, PLAY_COLUMNS, f"{out}/plays", LENIENT, "play",
-                       sort_by=["user_id", "artist_id"])
-        _input_state(spark, inputs).write.parquet(f"{out}/inputs")
-
-    return _prepared_rows(spark, table.extend(increment))
+    return prepare_plays(spark, folder, path=path)
 
 
 def canonicalize_plays(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,15 +363,26 @@ def load_model(spark: SparkSession, folder: str, name: str = "baseline") -> Data
     return models.describe_model(model)
 
 
+def _new_name(spark: SparkSession, folder: str, root: str, name: str | None, kind: str) -> str:
+    """``name`` if no model of the folder or the store has it yet; without one, a fresh name."""
+    if name is None:
+        return f"{kind}-{uuid.uuid4().hex[:12]}"
+    _refuse_taken(Inputs(spark, folder), models.check_model_name(name))
+    if is_complete(spark, f"{models.model_path(root, name)}/_model"):
+        raise FileExistsError(f"model {name!r} already exists under {root}")
+    return name
+
+
 def save_model(spark: SparkSession, folder: str, source: str = "baseline",
-               name: str = "baseline_copy", root: str | None = None) -> DataFrame:
-    """Store a saved model's factors under a new name; refuses names in use."""
-    models.check_model_name(name)
-    inputs = Inputs(spark, folder)
-    _refuse_taken(inputs, name)
-    model = saved_model(spark, folder, source)
-    root = root or run_dir(spark, "model_store")
-    models.save_model(model, root, name)
+               name: str | None = None, root: str | None = None) -> DataFrame:
+    """Store a saved model's factors under a new name; refuses names in use.
+
+    Copies are kept where trained models are, so every job on this folder finds
+    them by name. Without a name a new one is made.
+    """
+    root = root or model_store(spark, folder)
+    name = _new_name(spark, folder, root, name, "copy")
+    models.save_model(saved_model(spark, folder, source), root, name)
     return models.load_model(spark, root, name).factor_rows()
 
 
@@ -395,11 +405,8 @@ def train_and_save_model(spark: SparkSession, folder: str, name: str | None = No
     The elapsed seconds of preparation, fitting and saving are logged and kept
     in the stored model's ``_model`` record.
     """
-    name = models.check_model_name(f"trained-{uuid.uuid4().hex[:12]}" if name is None else name)
-    _refuse_taken(Inputs(spark, folder), name)
     root = root or model_store(spark, folder)
-    if exists(spark, models.model_path(root, name)):
-        raise FileExistsError(f"model {name!r} already exists under {root}")
+    name = _new_name(spark, folder, root, name, "trained")
     start = time.monotonic()
     plays = prepare_plays(spark, folder)
     model = models.train_implicit(plays, rank, iterations, reg, alpha, seed, name=name, blocks=blocks)

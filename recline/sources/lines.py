@@ -31,15 +31,18 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a text file or folder into a line table.
+    """Scan a text file or folder, with its subfolders, into a line table.
+
+    ``file`` is the name below the folder, as it is there. A line feed, a
+    carriage return or both together end a line.
 
     ``line_no`` is the 1-based position of the line in its file. It is derived
     without moving lines between tasks: each file split reports how many lines
     it holds, the small per-split table gets running offsets per file, and
     every line adds its position within the split to its split's offset.
     """
-    root = re.sub(r"^[a-zA-Z]+:", "", path.rstrip("/"))
-    raw = spark.read.text(path).select(
+    root = re.sub(r"^[a-zA-Z]+:/*", "/", path.rstrip("/"))
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -51,15 +54,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     by_file = Window.partitionBy("path").orderBy("block") \
         .rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(by_file), F.lit(0)))
-    relative = F.regexp_extract(F.col("path"), "^.*?" + re.escape(root) + "/(.*)$", 1)
-    return raw.join(splits.drop("n"), ["path", "block"]).select(
-        F.when(relative == "", F.col("path")).otherwise(relative).alias("file"),
+    # Paths come percent-encoded; a plus sign stands for itself in them.
+    named = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    relative = F.regexp_extract(named, "^.*?" + re.escape(root) + "/((?s).*)$", 1)
+    splits = splits.select("path", "block", "first_id", "offset",
+                           F.when(relative == "", named).otherwise(relative).alias("file"))
+    # Every line has its split; as a left join, only the small side can be broadcast.
+    return raw.join(splits, ["path", "block"], "left").select(
+        "file",
         F.col("modified_at"),
         (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
         F.col("line"),
     )
 
 
+def read_line_sources(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """The lines of several text folders: ``source, file, line_no, line``, named by the keys."""
+    parts = [read_lines(spark, path).select(F.lit(source).alias("source"), "file", "line_no", "line")
+             for source, path in folders.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def write_line_table(spark: SparkSession, text_path: str, out_path: str) -> DataFrame:
     """Turn a text file or folder into a stored line table and return it.
 

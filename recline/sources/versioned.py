@@ -80,8 +80,3 @@ class VersionedTable:
         parts = list(latest["parts"] or [latest["build"]]) + [name]
         self._publish(name, parts)
         return [f"{self.root}/{p}" for p in parts]
-
-    def get_or_build(self, write: Callable[[str], None], refresh: bool = False) -> list[str]:
-        """The current build's parts, building first when there is none or on refresh."""
-        parts = [] if refresh else self.current_parts()
-        return parts or [self.build(write)]

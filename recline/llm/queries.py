@@ -1,8 +1,8 @@
 """The corpus jobs over a folder of tables, each with a compact result for every row.
 
 A folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality, toxic), ``pages`` (page_id, url, html) and ``benchmark``
-(item_id, text), each as ``<folder>/<name>.parquet``. Tokenizer files lie in the
+(doc_id, quality, toxic), ``pages`` (page_id, url, html), ``benchmark``
+(item_id, text) and ``embeddings`` (vec_id, embedding, label), each as ``<folder>/<name>.parquet``. Tokenizer files lie in the
 folder that the environment variable TOKENIZER_DIR names, unless one is given.
 """
 
@@ -17,11 +17,13 @@ from recline.llm.decontamination import find_leaks
 from recline.llm.jaccard_join import jaccard_components
 from recline.llm.line_dedup import drop_boilerplate_lines
 from recline.llm.packing import pack_documents
+from recline.llm.quality_rules import fails, rule_ledger
 from recline.llm.secret_scan import PATTERNS, scan_secrets
 from recline.llm.token_counts import count_tokens
 from recline.llm.token_store import read_token_store, write_token_store
 from recline.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
 from recline.llm.url_reputation import Rule, judge_urls, url_host
+from recline.llm.vector_codes import vector_codes
 from recline.session import run_dir
 
 URL_RULES: list[Rule] = [
@@ -111,3 +113,21 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document: four-word shingles, similarity 0.85 or more."""
     return jaccard_components(table(spark, folder, "documents"), size=4, percent=85)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding: eight parts, each the nearest of 16 codebook entries."""
+    return vector_codes(table(spark, folder, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
+
+
+def quality_verdicts(spark: SparkSession, folder: str, policy: str = "standard", out: str | None = None) -> DataFrame:
+    """The measurements of every document and whether a quality policy keeps it.
+
+    The ledger of measurements and failed rules is stored under ``out``, for
+    other policies to be applied without reading texts again.
+    """
+    out = out or run_dir(spark, "quality_ledger")
+    rule_ledger(table(spark, folder, "documents")).write.parquet(out)
+    return spark.read.parquet(out).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        fails("basic").alias("base_failed"), (~fails("basic") & ~fails(policy)).alias("kept"), "failures")

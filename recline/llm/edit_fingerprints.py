@@ -21,13 +21,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recline.llm.components import connected_components
-from recline.llm.words import mix, slices
+from recline.llm.words import in_small_batches, mix, slices
+from recline.operators.components import connected_components
 from recline.session import run_dir
 
 WALKS = 2  # independent walks; one alone now and then fails to meet again
 SLOTS = 32  # kept places of each walk
 PERIOD = 4096  # steps after which a walk's random table repeats
+FEW = 16  # texts up to which each is walked alone
 CONTEXT = 6  # characters that a kept place stands for
 BANDS, BAND_SLOTS = 12, 5  # bands of the search for similar fingerprints
 
@@ -51,6 +52,25 @@ def _tables() -> tuple[np.ndarray, list[list[np.ndarray]]]:
     return held.ravel(), slots
 
 
+@lru_cache(maxsize=1)
+def _held_lists() -> list[list[int]]:
+    return _tables()[0].reshape(WALKS, -1).tolist()
+
+
+def _walk_alone(classes: np.ndarray, walk: int) -> tuple[np.ndarray, int]:
+    """The step at which each character of one text is put out, and the step after the last."""
+    held, at = _held_lists()[walk], 0
+
+    def steps() -> Iterator[int]:
+        nonlocal at
+        for own in classes.tolist():
+            yield at
+            at += held[((at & PERIOD - 1) << 6) + own]
+
+    placed = np.fromiter(steps(), np.int64)  # read to its end, which takes the last step
+    return placed, at
+
+
 def _walk_group(codes: list[np.ndarray]) -> np.ndarray:
     """The fingerprints of texts given as code points, longest first; one step moves all of them."""
     held, slots = _tables()
@@ -58,18 +78,22 @@ def _walk_group(codes: list[np.ndarray]) -> np.ndarray:
     most, n = int(lengths[0]), len(codes)
     classes = np.zeros((most, n), np.int32)
     for k, own in enumerate(codes):
-        classes[:len(own), k] = (own * 0x9E3779B1 >> 16) & 63
+        classes[:len(own), k] = own * np.uint32(0x9E3779B1) >> np.uint32(16) & np.uint32(63)
     active = n - np.searchsorted(lengths[::-1], np.arange(most), side="right")
     out = np.zeros((n, WALKS * SLOTS), np.uint8)
     begins = np.cumsum(lengths) - lengths
-    flat = np.concatenate([*codes, np.zeros(CONTEXT, np.int64)])
+    flat = np.concatenate([*codes, np.zeros(CONTEXT, np.uint32)])
     for walk in range(WALKS):
         at = np.zeros(n, np.int64)
-        steps = np.zeros((most, n), np.int64)
+        steps = np.zeros((most, n), np.int32 if most < 1 << 25 else np.int64)
         base = walk * PERIOD * 64
-        for i, k in enumerate(active.tolist()):
-            steps[i, :k] = at[:k]
-            at[:k] += held[((at[:k] & PERIOD - 1) << 6) + classes[i, :k] + base]
+        if n <= FEW:  # a loop over plain numbers beats array steps of a few texts
+            for k in range(n):
+                steps[:lengths[k], k], at[k] = _walk_alone(classes[:lengths[k], k], walk)
+        else:
+            for i, k in enumerate(active.tolist()):
+                steps[i, :k] = at[:k]
+                at[:k] += held[((at[:k] & PERIOD - 1) << 6) + classes[i, :k] + base]
         kept = np.stack([places[np.searchsorted(places, at) - 1] for places in slots[walk]], axis=1)
         for k in range(n):
             own = np.searchsorted(steps[:lengths[k], k], kept[k], side="right") - 1
@@ -82,7 +106,7 @@ def _walk_group(codes: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def fingerprint_texts(texts: list[str | None], cells: int = 1 << 23) -> list[str]:
+def fingerprint_texts(texts: list[str | None], cells: int = 1 << 21) -> list[str]:
     """The fingerprint of each whole text, in hexadecimal. Null and empty texts have all zeros.
 
     Texts are walked side by side, ``cells`` characters at a time with padding;
@@ -93,7 +117,7 @@ def fingerprint_texts(texts: list[str | None], cells: int = 1 << 23) -> list[str
     at = 0
     while at < len(distinct):
         group = distinct[at:at + max(1, cells // len(distinct[at]))]
-        codes = [np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64) for text in group]
+        codes = [np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4") for text in group]
         for text, row in zip(group, _walk_group(codes)):
             found[text] = row.tobytes().hex()
         at += len(group)
@@ -116,13 +140,13 @@ def add_fingerprints(table: DataFrame, columns: dict[str, str]) -> DataFrame:
             out = batch[kept].copy()
             sizes = ["x" * 0 if not any(row) else max((t or "" for t in row), key=len) for row in texts]
             parts = [np.array(fingerprint_texts(texts[a:b].ravel().tolist())).reshape(b - a, -1)
-                     for a, b in slices(sizes, 1 << 23)]
+                     for a, b in slices(sizes, 1 << 21)]
             values = np.concatenate(parts) if parts else np.zeros((0, len(columns)), object)
             for k, new in enumerate(columns.values()):
                 out[new] = values[:, k]
             yield out
 
-    return table.mapInPandas(add, schema)
+    return in_small_batches(table).mapInPandas(add, schema)
 
 
 def likeness(left: Column, right: Column) -> Column:

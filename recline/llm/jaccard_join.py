@@ -31,8 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from recline.llm.components import connected_components
-from recline.llm.words import mix, shingle_sets, slices
+from recline.llm.words import in_small_batches, mix, shingle_sets, slices
+from recline.operators.components import connected_components
 from recline.session import run_dir
 
 # An id list up to this many rows is broadcast (16 bytes a row); a longer one is joined by shuffle.
@@ -122,7 +122,7 @@ def shingle_profiles(docs: DataFrame, size: int, percent: int, id_column: str, t
 
     rows = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInPandas(profile, "doc_id long, n_shingles long, whole long, coarse array<long>, bits binary, "
+    return in_small_batches(rows).mapInPandas(profile, "doc_id long, n_shingles long, whole long, coarse array<long>, bits binary, "
                                     "own_keys array<long>, lower_keys array<long>, spare array<int>")
 
 
@@ -198,12 +198,12 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     # Equal sets are linked as they are; one document stands for them from here on.
     same = profiles.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = keep(profiles.join(same, ["whole", "n_shingles"]).where("doc_id <> first")
-                  .select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(), "copies")
-    known = copies.select(F.col("b").alias("doc_id"))
-    if copies.count() <= BROADCAST_IDS:
+    known = keep(profiles.join(same, ["whole", "n_shingles"]).where("doc_id <> first")
+                 .select("doc_id", "whole", "n_shingles", "first").distinct(), "copies")
+    copies = known.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    if known.count() <= BROADCAST_IDS:
         known = F.broadcast(known)
-    single = profiles.join(known, "doc_id", "left_anti")
+    single = profiles.join(known, ["doc_id", "whole", "n_shingles"], "left_anti")
     cells = single.select("doc_id", F.lit(0).alias("band"), F.explode("own_keys").alias("key")).union(
         single.select("doc_id", F.lit(1), F.explode("lower_keys")))
     # Linked documents agree in more cells than each may leave out, so each leaves out those that
@@ -240,7 +240,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, id_col
         "key", "doc_id", "size", "low", "high", F.coalesce("component", "doc_id").alias("component"))
     mixed = rest.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")) \
         .where("first < last").select("key")
-    coarse = profiles.select("doc_id", "coarse").dropDuplicates(["doc_id"])
+    coarse = profiles.select("doc_id", "coarse").distinct()
     rest = keep(rest.join(mixed, "key").join(coarse, "doc_id"), "rest")
     one, other, limit = rest.alias("one"), rest.alias("other"), 1 - percent / 100 + 1e-9
     differing = sum(F.bit_count(F.get("one.coarse", F.lit(k)).bitwiseXOR(F.get("other.coarse", F.lit(k))))

@@ -12,14 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recline.session import run_dir
+
+BROADCAST_LINES = 1_000_000  # boilerplate lines of all sites, of eight bytes each, sent to every task at most
 
 def _lines(text) -> F.Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _trimmed(line) -> F.Column:
+    return F.btrim(line, F.lit(" \t\n\v\f\r"))
+
+
 def _key(line) -> F.Column:
     """A line's identity: its trimmed content. 64 bits, so two lines of a site practically never meet."""
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_trimmed(line))
 
 
 def boilerplate_lines(docs: DataFrame, site_column: str = "source", text_column: str = "text",
@@ -31,7 +38,7 @@ def boilerplate_lines(docs: DataFrame, site_column: str = "source", text_column:
     """
     pages = docs.select(F.col(site_column).alias("site"), F.xxhash64(text_column).alias("page"),
                         F.array_distinct(F.transform(
-                            F.filter(_lines(F.col(text_column)), lambda x: F.trim(x) != ""), _key)).alias("keys"))
+                            F.filter(_lines(F.col(text_column)), lambda x: _trimmed(x) != ""), _key)).alias("keys"))
     # Equal pages fall together before their lines are counted; only hashes are shuffled.
     distinct = pages.select("site", "page", F.explode_outer("keys").alias("line_key")).distinct()
     totals = pages.groupBy("site").agg(F.count_distinct("page").alias("site_pages"))
@@ -48,8 +55,13 @@ def drop_boilerplate_lines(docs: DataFrame, site_column: str = "source", text_co
     A null text stays null. ``dropped_column`` adds the number of lines cut.
     """
     found = boilerplate_lines(docs, site_column, text_column, ratio, min_pages)
+    path = run_dir(docs.sparkSession, "boilerplate")
+    found.select("site", "line_key").write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
     # A site has at most (lines per page / ratio) such lines, so its list stays short.
     lists = found.groupBy("site").agg(F.collect_set("line_key").alias("line_keys"))
+    if found.count() <= BROADCAST_LINES:  # then documents needn't move; else they meet their site's list
+        lists = F.broadcast(lists)
     kept = F.filter(_lines(F.col("d.text")), lambda x: ~F.array_contains(F.col("l.line_keys"), _key(x)))
     body = docs.select(F.struct(*docs.columns).alias("row"), F.col(site_column).alias("site"),
                        F.col(text_column).alias("text"))

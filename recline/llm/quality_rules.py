@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recline.llm.words import in_small_batches
+
 SPACES = " \t\n\v\f\r"
 WORD = re.compile(f"[^{SPACES}]+")
 SYMBOLS = "#*$%&|<>"
@@ -83,7 +85,7 @@ def rule_ledger(docs: DataFrame, text: str = "text", id_column: str = "doc_id")
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    measured = rows.mapInPandas(run, f"id {id_type}, " + ", ".join(f"{m} long" for m in MEASURES))
+    measured = in_small_batches(rows).mapInPandas(run, f"id {id_type}, " + ", ".join(f"{m} long" for m in MEASURES))
     failures = F.lit(0).cast("long")
     for bit, condition in enumerate(RULES.values()):
         failures = failures.bitwiseOR(F.when(F.expr(condition), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long"))

@@ -60,7 +60,8 @@ def labelled_words(docs: DataFrame, text_column: str = "text", most: int = 20_00
 
     What the patterns find is random; other words of eight characters or more
     from the same documents are ordinary. About ``most`` documents are used,
-    chosen by a hash of their text, so every row is equally likely.
+    chosen by a hash of their text, so every row is equally likely; of a long
+    one, the first 100 ordinary words serve.
     """
     texts = docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     share = most / max(1, texts.count())
@@ -100,11 +101,14 @@ def random_spans(text: Column, ratio: dict[str, float], least: float = 0.5) -> C
     table = F.array(*[F.lit(round(ratio[a + b], 4)) for a in SYMBOLS for b in SYMBOLS])
     words = _spans(text, "random", len(PATTERNS), WORD, 1, 20)
 
+    def step(state: Column, letter: Column) -> Column:
+        place = F.instr(F.lit(SYMBOLS), letter) - 1
+        pair = F.get(table, (state["last"] * len(SYMBOLS) + place).cast("int"))
+        return F.struct(place.alias("last"), F.when(state["last"] < 0, F.lit(0.0)).otherwise(state["total"] + pair).alias("total"))
+
     def score(word: Column) -> Column:
-        place = lambda i: F.instr(F.lit(SYMBOLS), F.substring(word, i, F.lit(1))) - 1
-        pairs = F.sequence(F.lit(1), F.length(word) - 1)
-        total = F.aggregate(pairs, F.lit(0.0), lambda sum_, i: sum_ + F.get(
-            table, (place(i) * len(SYMBOLS) + place(i + 1)).cast("int")))
+        start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("total"))
+        total = F.aggregate(F.split(word, ""), start, step, lambda state: state["total"])
         return total / (F.length(word) - 1)
 
     return F.filter(words, lambda span: score(span["value"]) > least)

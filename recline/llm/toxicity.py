@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recline.llm.words import hash_words, slices
+from recline.llm.words import hash_words, in_small_batches, slices
 
 ROWS = 1 << 16  # rows of each embedding table
 STEMS = (4, 6)  # bytes of a word's beginning that the further tables see
@@ -111,9 +111,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
 
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
     # The drawn labels are bounded by ``rows``, so they can be sent to every task.
-    texts = docs.where(F.length("text") <= chars).join(F.broadcast(drawn), "doc_id").select(
-        "doc_id", lang.alias("lang"), "toxic", "text")
-    return texts.mapInPandas(read, "doc_id long, lang string, toxic int, words binary").toPandas()
+    texts = docs.where(F.length("text") <= chars).select("doc_id", lang.alias("lang"), "text") \
+        .join(F.broadcast(drawn), "doc_id").select("doc_id", "lang", "toxic", "text")
+    return in_small_batches(texts).mapInPandas(read, "doc_id long, lang string, toxic int, words binary").toPandas()
 
 
 def _first_tables(words: list[np.ndarray], toxic: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -233,7 +233,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
                    score_column: str = "toxicity", toxic_column: str = "is_toxic") -> DataFrame:
     """All rows and columns, with the score of the whole text and whether it reaches its language's threshold.
 
-    Null texts score as empty ones. The job only maps rows.
+    Null texts score as empty ones. Columns that already have one of the new
+    names are replaced. The job only maps rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is fixed by ROWS
 
@@ -245,5 +246,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     if lang_column in docs.columns:
         for lang, value in sorted(model.thresholds.items()):
             threshold = F.when(F.col(lang_column) == lang, value).otherwise(threshold)
-    return docs.withColumn(score_column, score(F.col(text_column))).withColumn(
+    return in_small_batches(docs).withColumn(score_column, score(F.col(text_column))).withColumn(
         toxic_column, F.col(score_column) >= threshold)

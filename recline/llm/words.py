@@ -10,8 +10,9 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-WINDOW = 1 << 20  # bytes hashed at once; bounds the memory of very long texts
+WINDOW = 1 << 18  # bytes hashed at once; bounds the memory of very long texts
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -100,7 +101,20 @@ def _long_words(codes: np.ndarray, data: np.ndarray, first: np.ndarray, last: np
     return mix(out)
 
 
-def slices(texts: list[str | None], chars: int = 1 << 21):
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, which Python tasks of the session receive in batches of at most 8 MB.
+
+    Spark's default of 64 MB (or 10,000 rows) suits numbers. Of whole texts a
+    task holds several copies of a batch at once, in the executor and in its
+    Python worker. A value that the session already sets itself stays.
+    """
+    conf, name = rows.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(name) == "67108864b":
+        conf.set(name, "8m")
+    return rows
+
+
+def slices(texts: list[str | None], chars: int = 1 << 19):
     """Ranges of consecutive texts that hold about ``chars`` characters together."""
     start, total = 0, 0
     for k, text in enumerate(texts):

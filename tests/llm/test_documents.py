@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 
-from recline.llm.components import connected_components
 from recline.llm.decontamination import STRIP, common_subsequence, drop_leaks, find_leaks
 from recline.llm.edit_fingerprints import fingerprint_texts, similar_documents
 from recline.llm.jaccard_join import (
@@ -17,6 +17,7 @@ from recline.llm.jaccard_join import (
 from recline.llm.line_dedup import drop_boilerplate_lines
 from recline.llm.toxicity import labelled_sample, score_toxicity, train_toxicity
 from recline.llm.words import hash_words, shingle_sets
+from recline.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, key string, line_key string"
 
@@ -246,3 +247,30 @@ def test_sets_at_the_threshold_agree_in_more_cells_than_they_may_leave_out():
                 sides.append(dict(zip(bands, sketch_keys(own, percent))))
             assert any(len(np.intersect1d(sides[0][band], sides[1][band])) > cells_of(band, percent)[1]
                        for band in sides[0].keys() & sides[1].keys())
+
+
+def test_walks_of_long_texts_are_quick_and_the_same_alone_or_in_a_group():
+    random_ = random.Random(6)
+    texts = ["".join(random_.choice("abcdé 😀\n") for _ in range(random_.randrange(1, 900))) for _ in range(60)]
+    together = fingerprint_texts(texts)
+    assert together == [fingerprint_texts([t])[0] for t in texts]
+    start = time.monotonic()
+    fingerprint_texts(["x y" * 400_000])
+    assert time.monotonic() - start < 15
+
+
+def test_rows_sharing_an_id_keep_the_links_of_each_text(spark):
+    words = [f"w{k}" for k in range(80)]
+    one, other = " ".join(words[:40]), " ".join(words[40:])
+    near = " ".join(words[40:79])
+    docs = spark.createDataFrame([(1, one), (5, one), (5, other), (3, near)], "doc_id long, text string")
+    groups = {r["doc_id"]: r["component_id"] for r in jaccard_components(docs, 4, 85).collect()}
+    assert groups == {1: 1, 5: 1, 3: 1}
+
+
+def test_lines_differing_in_white_space_at_their_ends_are_one_line(spark):
+    ends = ["", "\r", "\t", " "]
+    docs = spark.createDataFrame([(k, "s", f"page {k}\nmenu{ends[k % 4]}") for k in range(20)],
+                                 "doc_id long, source string, text string")
+    kept = drop_boilerplate_lines(docs, ratio=0.3)
+    assert sorted(r["text"] for r in kept.collect()) == sorted(f"page {k}" for k in range(20))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from recline.llm.secret_scan import scan_secrets
+from recline.llm.toxicity import labelled_sample
 from recline.llm.url_reputation import host_reputation, judge_urls
 
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -68,3 +70,23 @@ def test_reputation_is_shrunk_towards_the_domain(spark):
     got = {r["host"]: r for r in host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect()}
     assert got["a.x.com"]["rate"] < got["d.y.com"]["rate"] - 0.2  # one bad page each, but their domains differ
     assert all(0 <= r["lower"] <= r["rate"] <= r["upper"] <= 1 for r in got.values())
+
+
+def test_long_words_take_time_in_proportion(spark):
+    samples = spark.createDataFrame([("aZ9" * 8, True), ("ordinary_word_here", False)], "word string, random boolean")
+    seconds = []
+    for size in (20_000, 1_000_000):
+        docs = spark.createDataFrame([(1, "aZ9" * (size // 3))], "doc_id long, text string")
+        start = time.monotonic()
+        spans = scan_secrets(docs, samples).first()["spans"]
+        seconds.append(time.monotonic() - start)
+        assert [(s["start"], s["end"]) for s in spans] == [(0, size // 3 * 3)]
+    assert seconds[1] < 30
+
+
+def test_labelled_documents_may_have_columns_of_the_same_names(spark):
+    docs = spark.createDataFrame([(k, "good words" if k % 2 else "vile words", "en", 9, "x") for k in range(40)],
+                                 "doc_id long, text string, lang string, toxic int, words string")
+    labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(40)], "doc_id long, toxic int")
+    sample = labelled_sample(docs, labels)
+    assert dict(zip(sample["doc_id"], sample["toxic"])) == {k: 1 - k % 2 for k in range(40)}

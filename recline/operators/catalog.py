@@ -11,11 +11,12 @@ table only while its measured size stays under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recline.session import cut_lineage
 
+
 def _order():
     return F.struct("file", "line_no")
 
@@ -109,3 +110,27 @@ def resolve_alias_chains(resolved: DataFrame) -> DataFrame:
         F.when(F.col("done"), F.col("hops")).cast("int").alias("hops"),
         (~F.col("done")).alias("cyclic"),
     )
+
+
+def name_key(name) -> Column:
+    """What makes names of one artist equal: lower case, single spaces, no leading "the" before another word."""
+    spaced = F.regexp_replace(F.lower(name), r"(?U)\s+", " ")
+    return F.regexp_replace(spaced, "^the (?=[^ ])", "")
+
+
+def suggest_aliases(names: DataFrame, resolved: DataFrame, totals: DataFrame) -> DataFrame:
+    """``artist_id, name, suggested_id, suggested_name, plays`` for ids that share their artist's name.
+
+    Of the ids with one name, the most played is suggested to the others (ties:
+    the lower id). ``names`` has ``artist_id, name``, ``totals`` has ``artist_id,
+    plays``. Ids without a name and those that an alias already replaces take no part.
+    """
+    replaced = resolved.where("artist_id <> canonical_id").select("artist_id")
+    artists = names.where(F.col("name") != "").join(replaced, "artist_id", "left_anti").join(totals, "artist_id", "left") \
+        .select("artist_id", "name", F.coalesce("plays", F.lit(0.0)).alias("plays"), name_key("name").alias("key"))
+    # Reduced in every task first, so that a name held by very many ids never gathers in one.
+    best = artists.groupBy("key").agg(
+        F.max_by(F.struct("artist_id", "name"), F.struct("plays", -F.col("artist_id"))).alias("best"),
+        F.count(F.lit(1)).alias("ids")).where("ids > 1")
+    return artists.join(best, "key").where(F.col("artist_id") != F.col("best.artist_id")).select(
+        "artist_id", "name", F.col("best.artist_id").alias("suggested_id"), F.col("best.name").alias("suggested_name"), "plays")

@@ -90,12 +90,13 @@ def _chunk_top(scores: np.ndarray, uids: np.ndarray, aids: np.ndarray, keep: int
     })
 
 
-def _block_top(n: int, chunk_rows: int = CHUNK_ROWS):
+def _block_top(n: int, chunk_rows: int = CHUNK_ROWS, decimals: int | None = None):
     """mapInPandas body: for each (user block, artist block) row, every user's top n.
 
     The score matrix of a block pair is built ``chunk_rows`` users at a time,
     so memory stays bounded whatever the block sizes. Heard pairs, when
-    given, are masked to minus infinity before the cut.
+    given, are masked to minus infinity before the cut. With ``decimals``,
+    scores are rounded, so that those equal but for rounding errors tie.
     """
     def run(batches):
         for pdf in batches:
@@ -119,6 +120,8 @@ def _block_top(n: int, chunk_rows: int = CHUNK_ROWS):
                 for start in range(0, len(uids), chunk_rows):
                     stop = min(start + chunk_rows, len(uids))
                     scores = users[start:stop] @ arts_t
+                    if decimals is not None:
+                        scores = scores.round(decimals)
                     if heard_u is not None:
                         inside = (heard_u >= start) & (heard_u < stop)
                         scores[heard_u[inside] - start, heard_a[inside]] = -np.inf
@@ -143,15 +146,19 @@ def _blocks(df: DataFrame, count: int, size: int, prefix: str) -> tuple[DataFram
 REPEATED_ROWS = 500_000
 
 
-def top_scored(user_factors: DataFrame, artist_factors: DataFrame, n: int,
-               exclude: DataFrame | None = None,
-               user_block: int = USER_BLOCK, artist_block: int = ARTIST_BLOCK,
-               chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Each user's n artists with the highest dot product, ranked 1..n.
+def task_count(spark, user_blocks: int, artist_blocks: int) -> int:
+    """Tasks for all pairs of blocks: they grow with the data, not with its square."""
+    return min(user_blocks * artist_blocks,
+               max(8 * spark.sparkContext.defaultParallelism, user_blocks + artist_blocks))
 
-    ``user_factors`` and ``artist_factors`` have ``id, features``; vectors
-    holding NaN are ignored. ``exclude`` (``user_id, artist_id``) lists pairs
-    that must not be recommended. Ties go to the lower artist id.
+
+def block_pairs(user_factors: DataFrame, artist_factors: DataFrame, exclude: DataFrame | None = None,
+                user_block: int = USER_BLOCK, artist_block: int = ARTIST_BLOCK) -> tuple[DataFrame, int, int] | None:
+    """Every block of users beside every block of artists, with the numbers of blocks; None if a side is empty.
+
+    A row has the user block's number ``ub``, ids and vectors of both blocks
+    (``uids, uvecs, aids, avecs``) and the excluded pairs among them (``hu, ha``).
+    Vectors holding NaN are ignored.
     """
     users = user_factors.filter(usable(F.col("features"))).select(
         F.col("id").cast("int").alias("id"), "features")
@@ -161,9 +168,8 @@ def top_scored(user_factors: DataFrame, artist_factors: DataFrame, n: int,
         .union(artists.select(F.lit(0).alias("u"), F.lit(1).alias("a"))) \
         .agg(F.sum("u").alias("u"), F.sum("a").alias("a")).first()
     n_users, n_artists = sizes["u"] or 0, sizes["a"] or 0
-    spark = users.sparkSession
-    if n_users == 0 or n_artists == 0 or n <= 0:
-        return spark.createDataFrame([], "user_id int, rank int, artist_id int, score double")
+    if n_users == 0 or n_artists == 0:
+        return None
     ublocks, nu = _blocks(users, n_users, user_block, "u")
     ablocks, na = _blocks(artists, n_artists, artist_block, "a")
     repeated = ublocks.withColumn("ab", F.explode(F.sequence(F.lit(0), F.lit(na - 1))))
@@ -178,10 +184,26 @@ def top_scored(user_factors: DataFrame, artist_factors: DataFrame, n: int,
         pairs = pairs.join(heard, ["ub", "ab"], "left")
     else:
         pairs = pairs.withColumn("heard", F.lit(None).cast("array<struct<u:int,a:int>>"))
-    pairs = pairs.repartition(nu * na)  # a task for each pair of blocks, whatever their number
-    scored = pairs.select("uids", "uvecs", "aids", "avecs",
-                          F.col("heard.u").alias("hu"), F.col("heard.a").alias("ha")) \
-        .mapInPandas(_block_top(int(n), int(chunk_rows)), _SCORED)
+    return pairs.select("ub", "uids", "uvecs", "aids", "avecs",
+                        F.col("heard.u").alias("hu"), F.col("heard.a").alias("ha")), nu, na
+
+
+def top_scored(user_factors: DataFrame, artist_factors: DataFrame, n: int,
+               exclude: DataFrame | None = None,
+               user_block: int = USER_BLOCK, artist_block: int = ARTIST_BLOCK,
+               chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Each user's n artists with the highest dot product, ranked 1..n.
+
+    ``user_factors`` and ``artist_factors`` have ``id, features``; vectors
+    holding NaN are ignored. ``exclude`` (``user_id, artist_id``) lists pairs
+    that must not be recommended. Ties go to the lower artist id.
+    """
+    spark = user_factors.sparkSession
+    found = block_pairs(user_factors, artist_factors, exclude, user_block, artist_block) if n > 0 else None
+    if found is None:
+        return spark.createDataFrame([], "user_id int, rank int, artist_id int, score double")
+    pairs, nu, na = found
+    scored = pairs.drop("ub").repartition(task_count(spark, nu, na)).mapInPandas(_block_top(int(n), int(chunk_rows)), _SCORED)
     return rerank(scored, n)
 
 

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recline.operators import catalog, models, parsing, ranking, recommend, sampling
+from recline.operators import catalog, evaluation, models, parsing, ranking, recommend, sampling, similarity
 from recline.operators.parsing import LENIENT, PLAY_COLUMNS
 from recline.plans.inputs import Inputs
 from recline.plans.linkage import read_records, write_ingested
@@ -539,3 +539,75 @@ def user_play_profile(spark: SparkSession, folder: str) -> DataFrame:
     total = plays.count()
     return users.select("user_id", "rows", "artists", "plays", "top_artist_plays",
                         (F.col("rows") / F.lit(max(total, 1))).alias("row_share"))
+
+
+def similar_artists(spark: SparkSession, folder: str, model: str = "baseline", n: int = 10) -> DataFrame:
+    """For every artist of a saved model, the n artists whose vectors point most nearly the same way."""
+    artists = Inputs(spark, folder).artist_factors().where(F.col("model") == model).select("id", "features")
+    if artists.isEmpty():
+        artists = saved_model(spark, folder, model).artists
+    return similarity.similar_items(artists, n).withColumnRenamed("id", "artist_id")
+
+
+def suggest_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists recorded under several ids that no alias joins yet, with the most played id of each."""
+    inputs = Inputs(spark, folder)
+    plays = prepare_plays(spark, folder).groupBy("artist_id").agg(F.sum("plays").alias("plays"))
+    return catalog.suggest_aliases(inputs.artist_names(), inputs.resolved_aliases(), plays)
+
+
+def split_by_time(spark: SparkSession, folder: str, since: dt.datetime | str) -> tuple[DataFrame, DataFrame]:
+    """Prepared plays of files modified up to ``since``, and those of later files."""
+    plays = prepare_plays(spark, folder)
+    files = spark.read.parquet(*[f"{p}/files" for p in prepared_table(spark, folder).current_parts()])
+    late = files.where(F.col("modified_at") > F.lit(since).cast("timestamp")).select("file")
+    return plays.join(late, "file", "left_anti"), plays.join(late, "file", "left_semi")
+
+
+def evaluate_saved_models(spark: SparkSession, folder: str,
+                          since: dt.datetime | str = "2005-05-15 00:00:00") -> DataFrame:
+    """How well each saved model ranks the artists that users discovered after ``since``."""
+    inputs = Inputs(spark, folder)
+    history, later = split_by_time(spark, folder, since)
+    names = models.models_with_both_sides(inputs.user_factors(), inputs.artist_factors()).orderBy("model").collect()
+    rows = []
+    for name, in names:
+        found = evaluation.discovery_auc(saved_model(spark, folder, name), history, later).first()
+        rows.append((name, found["users"], found["hits"], found["auc"]))
+    return spark.createDataFrame(rows, "model string, users long, hits long, auc double")
+
+
+SETTINGS = [(rank, reg, alpha) for rank in (5, 10) for reg in (0.01, 1.0) for alpha in (1.0, 40.0)]
+
+
+def tune_model(spark: SparkSession, folder: str, name: str | None = None,
+               since: dt.datetime | str = "2005-05-15 00:00:00",
+               settings: list[tuple[int, float, float]] | None = None, iterations: int = 5, seed: int = 0) -> DataFrame:
+    """Try settings (rank, regularisation, alpha), then train the best on all plays and save it under ``name``.
+
+    Each is trained on the plays up to ``since`` alone and measured by how well
+    it ranks what users discovered later. Without a name a new one is made.
+    """
+    name = _new_name(spark, folder, model_store(spark, folder), name, "tuned")
+    history, later = split_by_time(spark, folder, since)
+    measured = []
+    for rank, reg, alpha in SETTINGS if settings is None else settings:
+        model = models.train_implicit(history, rank, iterations, reg, alpha, seed)
+        found = evaluation.discovery_auc(model, history, later).first()
+        measured.append((rank, reg, alpha, found["users"], found["auc"]))
+    best = max(range(len(measured)), key=lambda k: measured[k][4] or 0.0)
+    train_and_save_model(spark, folder, name, measured[best][0], iterations, *measured[best][1:3], seed=seed)
+    return spark.createDataFrame([(*row, k == best) for k, row in enumerate(measured)],
+                                 "rank int, regularization double, alpha double, users long, auc double, best boolean")
+
+
+def train_and_spot_check(spark: SparkSession, folder: str, name: str | None = None, rank: int = 10,
+                         iterations: int = 5, reg: float = 0.01, alpha: float = 1.0, seed: int = 0) -> DataFrame:
+    """Train and save a model, find it by its name and show every user's favourites beside its recommendations."""
+    trained = train_and_save_model(spark, folder, name, rank, iterations, reg, alpha, seed)
+    row = trained.select("model").first()
+    plays, names = prepare_plays(spark, folder), Inputs(spark, folder).artist_names()
+    columns = [*recommend.SPOT_COLUMNS, "score"]
+    if row is None:
+        return spark.createDataFrame([], "user_id int, kind string, rank int, artist_id int, name string, score double")
+    return recommend.spot_check(saved_model(spark, folder, row["model"]), plays, names, scores=True).select(*columns)

@@ -53,13 +53,13 @@ def _tables() -> tuple[np.ndarray, list[list[np.ndarray]]]:
 
 
 @lru_cache(maxsize=1)
-def _held_lists() -> list[list[int]]:
-    return _tables()[0].reshape(WALKS, -1).tolist()
+def _held_list() -> list[int]:
+    return _tables()[0].tolist()
 
 
-def _walk_alone(classes: np.ndarray, walk: int) -> tuple[np.ndarray, int]:
+def _walk_alone(classes: np.ndarray) -> tuple[np.ndarray, int]:
     """The step at which each character of one text is put out, and the step after the last."""
-    held, at = _held_lists()[walk], 0
+    held, at = _held_list(), 0
 
     def steps() -> Iterator[int]:
         nonlocal at
@@ -76,27 +76,34 @@ def _walk_group(codes: list[np.ndarray]) -> np.ndarray:
     held, slots = _tables()
     lengths = np.array([len(c) for c in codes])
     most, n = int(lengths[0]), len(codes)
-    classes = np.zeros((most, n), np.int32)
+    # All walks move together: column ``WALKS * k + walk`` is a walk over text k. A class
+    # comes with the place where its walk's table begins.
+    classes = np.zeros((most, n, WALKS), np.int32)
     for k, own in enumerate(codes):
-        classes[:len(own), k] = own * np.uint32(0x9E3779B1) >> np.uint32(16) & np.uint32(63)
-    active = n - np.searchsorted(lengths[::-1], np.arange(most), side="right")
+        classes[:len(own), k] = (own * np.uint32(0x9E3779B1) >> np.uint32(16) & np.uint32(63)).astype(np.int32)[:, None]
+    classes += np.arange(WALKS, dtype=np.int32) * (PERIOD * 64)
+    at = np.zeros((n, WALKS), np.int64)
+    steps = np.zeros((most, n, WALKS), np.int32 if most < 1 << 25 else np.int64)
+    if n <= FEW:  # a loop over plain numbers beats array steps of a few texts
+        for k, walk in np.ndindex(n, WALKS):
+            steps[:lengths[k], k, walk], at[k, walk] = _walk_alone(classes[:lengths[k], k, walk])
+    else:
+        flat_at, flat_steps, flat_classes = at.reshape(-1), steps.reshape(most, -1), classes.reshape(most, -1)
+        active = n - np.searchsorted(lengths[::-1], np.arange(most), side="right")
+        for i, k in enumerate((WALKS * active).tolist()):
+            now = flat_at[:k]
+            flat_steps[i, :k] = now
+            place = now & PERIOD - 1
+            place <<= 6
+            place += flat_classes[i, :k]
+            now += held[place]
     out = np.zeros((n, WALKS * SLOTS), np.uint8)
     begins = np.cumsum(lengths) - lengths
     flat = np.concatenate([*codes, np.zeros(CONTEXT, np.uint32)])
     for walk in range(WALKS):
-        at = np.zeros(n, np.int64)
-        steps = np.zeros((most, n), np.int32 if most < 1 << 25 else np.int64)
-        base = walk * PERIOD * 64
-        if n <= FEW:  # a loop over plain numbers beats array steps of a few texts
-            for k in range(n):
-                steps[:lengths[k], k], at[k] = _walk_alone(classes[:lengths[k], k], walk)
-        else:
-            for i, k in enumerate(active.tolist()):
-                steps[i, :k] = at[:k]
-                at[:k] += held[((at[:k] & PERIOD - 1) << 6) + classes[i, :k] + base]
-        kept = np.stack([places[np.searchsorted(places, at) - 1] for places in slots[walk]], axis=1)
+        kept = np.stack([places[np.searchsorted(places, at[:, walk]) - 1] for places in slots[walk]], axis=1)
         for k in range(n):
-            own = np.searchsorted(steps[:lengths[k], k], kept[k], side="right") - 1
+            own = np.searchsorted(steps[:lengths[k], k, walk], kept[k], side="right") - 1
             value = np.zeros(SLOTS, np.uint64)
             for j in range(CONTEXT):
                 inside = own + j < lengths[k]

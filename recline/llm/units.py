@@ -66,8 +66,16 @@ class UnitEncoder:
     def _enter(self, memory: dict[str, bytes], units: Iterable[str], lead: str) -> None:
         units = list(units)
         encoded = self.tokenizer.encode_batch_fast([lead + unit for unit in units], add_special_tokens=False)
-        for unit, ids in zip(units, encoded):
-            memory[unit] = array(self.kind, ids.ids).tobytes()
+        for unit, encoding in zip(units, encoded):
+            memory[unit] = self.value(encoding)
+
+    def value(self, encoding) -> bytes:
+        """What is remembered of a unit; the values of neighbours can be added."""
+        return array(self.kind, encoding.ids).tobytes()
+
+    def join(self, values: list[bytes]) -> np.ndarray:
+        """The result of a text from the values of its units."""
+        return np.frombuffer(b"".join(values), self.kind)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as an array; a null text is an empty one."""
@@ -86,8 +94,7 @@ class UnitEncoder:
             spaced.update(rest)
         forget = [(memory, self._learn(memory, units, lead)) for memory, units, lead in
                   ((self.spaced, spaced, " "), (self.plain, plain, ""))]
-        out = [np.frombuffer(b"".join([*map(self.plain.__getitem__, first),
-                                       *map(self.spaced.__getitem__, rest)]), self.kind)
+        out = [self.join([*map(self.plain.__getitem__, first), *map(self.spaced.__getitem__, rest)])
                for first, rest in cut]
         for memory, units in forget:
             for unit in units:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from recline.llm.packing import best_fit, pack_documents, pack_lengths, places
-from recline.llm.token_counts import count_tokens, count_tokens_of
+from recline.llm.token_counts import Transducer, count_tokens, count_tokens_of
 from recline.llm.token_store import pack_ids, read_token_store, unpack_ids, write_token_store
 from recline.llm.units import UnitEncoder
 
@@ -45,9 +45,16 @@ def test_units_give_the_library_ids(path, texts, expected):
     assert [ids.tolist() for ids in UnitEncoder(path, most=20).encode(texts)] == expected
 
 
-@pytest.mark.parametrize("chunk", [7, 100])
+@pytest.mark.parametrize("chunk", [7, 100, 1 << 15])
 def test_chunked_counts_are_those_of_the_whole_text(path, texts, expected, chunk):
-    assert count_tokens_of(texts, UnitEncoder(path), chunk) == [len(ids) for ids in expected]
+    assert count_tokens_of(texts, Transducer(path), chunk) == [len(ids) for ids in expected]
+    assert count_tokens_of(texts, Transducer(path, most=20), chunk) == [len(ids) for ids in expected]
+
+
+def test_other_tokenizers_keep_the_text_open_to_its_end(path, texts, expected):
+    machine = Transducer(path)
+    machine.separable = False  # as for a tokenizer whose pieces may span words
+    assert count_tokens_of(texts, machine, 7) == [len(ids) for ids in expected]
 
 
 def test_count_tokens(spark, path, texts, expected):

@@ -16,8 +16,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recline.session import run_dir
+
 Rule = tuple[str, str, str]  # (host, path, "allow" or "block")
 
+# Labels under which country registries register domains.
+GENERAL_LABELS = ["ac", "co", "com", "edu", "go", "gov", "mil", "ne", "net", "or", "org"]
+
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; else empty."""
@@ -47,9 +52,23 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def _levels(host: Column) -> list[Column]:
-    """The suffix and the registered domain of a host without its port: its last one and two labels."""
+    """The suffix of a host without its port, and its registered domain: the suffix and one label more.
+
+    A suffix is the last label, or the last two where a general one stands
+    before a country code (``co.uk``). A numeric address is its own domain.
+    """
     bare = F.regexp_replace(host, r":\d*$", "")
-    return [F.substring_index(bare, ".", -1), F.substring_index(bare, ".", -2)]
+    number = bare.rlike(r"^[0-9.]+$|^\[")
+    country = bare.rlike(rf"(^|\.)({'|'.join(GENERAL_LABELS)})\.[a-z][a-z]$")
+    return [F.when(number, bare).when(country, F.substring_index(bare, ".", -longer))
+            .otherwise(F.substring_index(bare, ".", 1 - longer)) for longer in (2, 3)]
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to the shared folder once, so the levels above do not compute them again."""
+    path = run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shrink(table: DataFrame, level: str, prior: str) -> DataFrame:
@@ -84,12 +103,13 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame | None = None, bound:
         labelled = hosts.where("host is not null").select("host").distinct().join(labelled, "host", "left") \
             .fillna(0, ["n", "bad"])
     suffix, domain = _levels(F.col("host"))
-    labelled = labelled.select("host", suffix.alias("suffix"), domain.alias("domain"), "n", "bad")
+    labelled = _stored(labelled.select("host", suffix.alias("suffix"), domain.alias("domain"), "n", "bad"), "host_totals")
     total = labelled.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("prior"))  # a single row
     suffixes = labelled.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = _shrink(suffixes.crossJoin(F.broadcast(total)), "suffix", "prior").select("suffix", "suffix_rate")
     domains = labelled.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     domains = _shrink(domains.join(suffixes, "suffix"), "domain", "suffix_rate").select("domain", "domain_rate")
+    domains = _stored(domains, "domain_rates")
     result = _shrink(labelled.join(domains, "domain"), "host", "domain_rate")
     rate = F.col("host_rate")
     deviation = F.sqrt(rate * (1 - rate) / (F.col("n") + F.col("host_weight") + 1))
@@ -104,7 +124,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], limit:
 
     A page that no rule fits is blocked when its host's lower bound is above
     ``limit``. Null addresses and those without ``://`` have an empty host and
-    path and are judged like any host.
+    path and are judged like any host. A repeated page id keeps a row for each
+    of its rows.
     """
     url = F.col(url_column)
     parts = pages.select(F.col(id_column).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"))

@@ -6,9 +6,11 @@ import random
 import re
 import time
 
+from pyspark.sql import functions as F
+
 from recline.llm.secret_scan import scan_secrets
 from recline.llm.toxicity import labelled_sample
-from recline.llm.url_reputation import host_reputation, judge_urls
+from recline.llm.url_reputation import _levels, host_reputation, judge_urls
 
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -72,6 +74,47 @@ def test_reputation_is_shrunk_towards_the_domain(spark):
     assert all(0 <= r["lower"] <= r["rate"] <= r["upper"] <= 1 for r in got.values())
 
 
+def test_each_level_is_a_registered_domain(spark):
+    hosts = ["a.b.co.uk", "co.uk", "www.shop.com:80", "shop.de", "10.0.0.1:8080", "localhost", "", "x.com.de.org"]
+    table = spark.createDataFrame([(h,) for h in hosts], "host string")
+    assert [tuple(r) for r in table.select(*_levels(F.col("host"))).collect()] == [
+        ("co.uk", "b.co.uk"), ("co.uk", "co.uk"), ("com", "shop.com"), ("de", "shop.de"), ("10.0.0.1", "10.0.0.1"),
+        ("localhost", "localhost"), ("", ""), ("org", "de.org")]
+
+
+def test_reputation_matches_the_formula_by_hand(spark):
+    draw = random.Random(8)
+    rows = [(f"{h}.{d}.{s}", int(draw.random() < (0.7 if d == "x" else 0.1)))
+            for h in "abc" for d in "xyz" for s in ("com", "co.uk") for _ in range(draw.randrange(1, 30))]
+    host = {}
+    for name, bad in rows:
+        n, b = host.get(name, (0, 0))
+        host[name] = (n + 1, b + bad)
+
+    def shrink(level, prior):
+        """Posterior means of ``{key: (n, bad)}`` given each key's prior, and the weight of the prior."""
+        spread = sum(n * (b / n - prior[k]) ** 2 for k, (n, b) in level.items())
+        chance = sum(prior[k] * (1 - prior[k]) for k in level)
+        total = sum(n * prior[k] * (1 - prior[k]) for k, (n, _) in level.items())
+        weight = 1 / min(0.5, max(0.001, (spread - chance) / (total - chance))) - 1
+        return {k: (b + weight * prior[k]) / (n + weight) for k, (n, b) in level.items()}
+
+    def summed(key):
+        out = {}
+        for name, (n, b) in host.items():
+            have = out.get(key(name), (0, 0))
+            out[key(name)] = (have[0] + n, have[1] + b)
+        return out
+
+    suffix, domain = (lambda name: name.split(".", 2)[2]), (lambda name: name.split(".", 1)[1])
+    start = (sum(b for _, b in rows) + 1) / (len(rows) + 2)
+    by_suffix = shrink(summed(suffix), dict.fromkeys(map(suffix, host), start))
+    by_domain = shrink(summed(domain), {domain(name): by_suffix[suffix(name)] for name in host})
+    expected = shrink(host, {name: by_domain[domain(name)] for name in host})
+    got = {r["host"]: r["rate"] for r in host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect()}
+    assert got.keys() == expected.keys() and all(abs(got[k] - expected[k]) < 1e-9 for k in got)
+
+
 def test_long_words_take_time_in_proportion(spark):
     samples = spark.createDataFrame([("aZ9" * 8, True), ("ordinary_word_here", False)], "word string, random boolean")
     seconds = []

@@ -231,6 +231,44 @@ def coverage(plays: DataFrame, user_factors: DataFrame, artist_factors: DataFram
         F.coalesce("covered_rows", F.lit(0)).cast("long").alias("covered_rows"))
 
 
+def user_equations(plays: DataFrame, artists: DataFrame, alpha: float = 1.0,
+                   users: DataFrame | None = None) -> tuple[dict[tuple[int, int], float], DataFrame] | None:
+    """What the least-squares problem ``A x = b`` of each user is made of; None without artists.
+
+    For user u with rows (artist vector y, plays r), n rows in all:
+    ``A = Y'Y + sum(alpha r y y') + reg n I`` and ``b = sum((1 + alpha r) y)``.
+    Returned are the upper half of ``Y'Y`` by position and, for each user, the
+    columns ``user_id, rows, m<i>_<j>`` (the second term of ``A``) and ``b<i>``.
+
+    ``artists`` has ``artist_id, y``; ``users`` (``user_id``) limits the users.
+    With the rank known, every entry of the symmetric sums is an ordinary
+    aggregate, so the work is compiled code with map-side partial sums: a user
+    with very many rows is summed in parallel.
+    """
+    rank = artists.agg(F.max(F.size("y"))).first()[0]
+    if not rank:
+        return None
+    pairs_ij = [(i, j) for i in range(rank) for j in range(i, rank)]
+
+    def y(i):
+        return F.get(F.col("y"), i).cast("double")
+
+    gram_row = artists.agg(*[F.sum(y(i) * y(j)).alias(f"g{i}_{j}") for i, j in pairs_ij]).first()
+    gram = {(i, j): float(gram_row[f"g{i}_{j}"] or 0.0) for i, j in pairs_ij}
+    # y y' depends on the artist only, so repeated (user, artist) rows are
+    # summed first: n rows with total plays R add alpha R y y' to A and
+    # (n + alpha R) y to b.
+    rows = plays.groupBy("user_id", "artist_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("plays").alias("r")).join(artists, "artist_id")
+    if users is not None:
+        rows = rows.join(users, "user_id", "left_semi")
+    weight = F.lit(float(alpha)) * F.col("r")
+    return gram, rows.groupBy("user_id").agg(
+        F.sum("n").alias("rows"),
+        *[F.sum(y(i) * y(j) * weight).alias(f"m{i}_{j}") for i, j in pairs_ij],
+        *[F.sum(y(i) * (F.col("n") + weight)).alias(f"b{i}") for i in range(rank)])
+
+
 def normal_equation_residuals(plays: DataFrame, model: FactorModel, alpha: float = 1.0,
                               reg: float = 0.01, side: str = "user") -> DataFrame:
     """How far each user vector is from its implicit least-squares solution.
@@ -238,13 +276,7 @@ def normal_equation_residuals(plays: DataFrame, model: FactorModel, alpha: float
     ``side='artist'`` checks the artist vectors against the user vectors
     instead (the result's id column is then still named ``user_id``).
 
-    For user u with rows (artist vector y, plays r), n rows in all:
-    ``A = Y'Y + sum(alpha r y y') + reg n I`` and ``b = sum((1 + alpha r) y)``;
-    the residual is ``|A x - b| / |b|``. With the rank known, every entry of
-    the symmetric sums is an ordinary aggregate (``sum(y_i y_j alpha r)`` for
-    i <= j), so the work is compiled code with map-side partial sums: a user
-    with very many rows is summed in parallel. ``Y'Y`` is one global
-    aggregate of rank (rank + 1) / 2 numbers.
+    With ``A`` and ``b`` as in ``user_equations``, the residual is ``|A x - b| / |b|``.
     """
     if side == "artist":
         flipped = FactorModel(model.name, model.artists, model.users)
@@ -258,30 +290,15 @@ def normal_equation_residuals(plays: DataFrame, model: FactorModel, alpha: float
         .select(F.col("id").cast("int").alias("artist_id"), F.col("features").alias("y"))
     users = model.users.filter(usable(F.col("features"))) \
         .select(F.col("id").cast("int").alias("user_id"), F.col("features").alias("x"))
-    rank = artists.agg(F.max(F.size("y"))).first()[0]
-    if not rank:
+    found = user_equations(plays, artists, alpha, users.select("user_id"))
+    if found is None:
         return spark.createDataFrame([], "user_id int, rows bigint, residual double")
-    pairs_ij = [(i, j) for i in range(rank) for j in range(i, rank)]
-
-    def y(i):
-        return F.get(F.col("y"), i).cast("double")
+    gram, sums = found
+    rank = max(j for _, j in gram) + 1
 
     def x(j):
         return F.get(F.col("x"), j).cast("double")
 
-    gram_row = artists.agg(*[F.sum(y(i) * y(j)).alias(f"g{i}_{j}") for i, j in pairs_ij]).first()
-    gram = {(i, j): float(gram_row[f"g{i}_{j}"] or 0.0) for i, j in pairs_ij}
-    # y y' depends on the artist only, so repeated (user, artist) rows are
-    # summed first: n rows with total plays R add alpha R y y' to A and
-    # (n + alpha R) y to b.
-    pairs = plays.groupBy("user_id", "artist_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("plays").alias("r"))
-    rows = pairs.join(artists, "artist_id").join(users.select("user_id"), "user_id", "left_semi")
-    weight = F.lit(float(alpha)) * F.col("r")
-    sums = rows.groupBy("user_id").agg(
-        F.sum("n").alias("rows"),
-        *[F.sum(y(i) * y(j) * weight).alias(f"m{i}_{j}") for i, j in pairs_ij],
-        *[F.sum(y(i) * (F.col("n") + weight)).alias(f"b{i}") for i in range(rank)])
     joined = sums.join(users, "user_id")
 
     def a(i, j):

@@ -11,6 +11,7 @@ partitioned. Exact-size samples ask for the n rows with the smallest draw.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,26 @@ def take_rows(df: DataFrame, n: int = 10, cap: int = PREVIEW_CAP, ordered: bool
     return first_rows(df, min(int(n), cap), ordered)
 
 
+def first_parsed(lines: DataFrame, parse: Callable[[DataFrame], DataFrame], n: int = 1,
+                 cap: int = PREVIEW_CAP) -> DataFrame:
+    """The first ``min(n, cap)`` rows of ``parse(lines)`` in input order, parsing no more files than needed.
+
+    The files are tried in their order: the first one, then four times as many
+    until they hold enough rows. Finding their names reads no lines.
+    """
+    n, files = min(int(n), cap), 1
+    while n > 0:
+        tried = lines.select("file").distinct().orderBy("file").limit(files) \
+            .agg(F.count(F.lit(1)).alias("files"), F.max("file").alias("last")).first()
+        if tried["files"] < files:
+            break
+        found = first_rows(parse(lines.where(F.col("file").isNull() | (F.col("file") <= F.lit(tried["last"])))), n)
+        if found.count() >= n:
+            return found
+        files *= 4
+    return first_rows(parse(lines), n)
+
+
 def sample_fraction(df: DataFrame, fraction: float = 1e-6, seed: int = 0) -> DataFrame:
     """Bernoulli sample: a row is kept exactly when its keyed draw is below ``fraction``."""
     if fraction < 0:

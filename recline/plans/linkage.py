@@ -95,7 +95,7 @@ def first_line(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_record(spark: SparkSession, folder: str) -> DataFrame:
     """The first parsed linkage record in input order."""
-    return sampling.first_rows(Inputs(spark, folder).linkage(), 1)
+    return take_records(spark, folder, 1)
 
 
 def take_lines(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -105,7 +105,7 @@ def take_lines(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 def take_records(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first min(n, 100) parsed records in input order."""
-    return sampling.take_rows(Inputs(spark, folder).linkage(), n)
+    return sampling.first_parsed(Inputs(spark, folder).linkage_lines(), parsing.parse_linkage, n)
 
 
 def count_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,11 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recline.operators import catalog, evaluation, models, parsing, ranking, recommend, sampling, similarity
+from recline.operators import catalog, closed_form, evaluation, models, parsing, ranking, recommend, sampling, similarity
 from recline.operators.parsing import LENIENT, PLAY_COLUMNS
 from recline.plans.inputs import Inputs
 from recline.plans.linkage import read_records, write_ingested
-from recline.session import run_dir, stable_dir
+from recline.session import cut_lineage, run_dir, stable_dir
 from recline.sources.lines import LINE_COLUMNS
 from recline.sources.tables import is_complete, write_json_lines, write_text_lines
 from recline.sources.versioned import VersionedTable
@@ -481,6 +481,35 @@ def recommend_unheard(spark: SparkSession, folder: str, model: str = "baseline",
                                    users=_listed(spark, users))
 
 
+def recommend_to_new_users(spark: SparkSession, folder: str, model: str = "baseline", name: str | None = None,
+                           k: int = 5, alpha: float = 1.0, reg: float = 0.01, root: str | None = None) -> DataFrame:
+    """The k best unheard artists of every user who joined after a model was trained.
+
+    Their vectors are solved from their plays, without retraining. The model is
+    saved with them under ``name`` (refused when in use; without one, a new name
+    is made), so later jobs know these users.
+    """
+    root = root or model_store(spark, folder)
+    name = _new_name(spark, folder, root, name, "extended")
+    plays = prepare_plays(spark, folder)
+    extended, new = closed_form.add_new_users(saved_model(spark, folder, model), plays, alpha, reg)
+    models.save_model(extended, root, name)
+    heard = recommend.plays_of(plays, new.select(F.col("id").alias("user_id")))
+    return ranking.top_scored(new, extended.artists, k, exclude=heard.select("user_id", "artist_id"))
+
+
+def explain_recommendations(spark: SparkSession, folder: str, model: str = "baseline", k: int = 5, n: int = 3,
+                            alpha: float = 1.0, reg: float = 0.01) -> DataFrame:
+    """For every user's k best unheard artists, the n played artists that speak most for each, by name."""
+    plays, fm = prepare_plays(spark, folder), saved_model(spark, folder, model)
+    best = cut_lineage(recommend.recommend_new(fm, plays, k, exclude="all").select("user_id", "rank", "artist_id"))
+    names = Inputs(spark, folder).artist_names()
+    reasons = catalog.with_artist_names(closed_form.explain(best, plays, fm, n, alpha, reg), names)
+    of_reasons = names.select(F.col("artist_id").alias("reason_id"), F.col("name").alias("reason_name"))
+    return reasons.join(of_reasons, "reason_id", "left").select(
+        "user_id", "rank", "artist_id", "name", "reason_rank", "reason_id", "reason_name", "contribution")
+
+
 def spot_check_all_users(spark: SparkSession, folder: str, model: str = "baseline") -> DataFrame:
     """Five preferred and up to five predicted artists, with names, for every user."""
     return recommend.spot_check(saved_model(spark, folder, model), prepare_plays(spark, folder),

@@ -76,3 +76,21 @@ def test_high_rates_are_still_poisson(spark, rate):
     spread = sum((n - mean) ** 2 for n in copies) / 199
     assert len(copies) == 200 and abs(mean - rate) < 5 * (rate / 200) ** 0.5
     assert 0.6 * rate < spread < 1.5 * rate
+
+
+def test_previews_parse_no_later_files_than_needed(spark):
+    lines = lines_df(spark, [("b", "2"), ("a", "skip"), ("a", "1"), ("c", "3"), ("d", "4"), ("e", "5"), ("f", "broken")])
+
+    def parse(part):
+        checked = F.when(F.col("line") == "broken", F.raise_error("parsed")).otherwise(F.col("line"))
+        return part.select("file", "line_no", checked.cast("string").alias("line")).where("line != 'skip'")
+
+    def first(n):
+        return [r["line"] for r in sampling.first_parsed(lines, parse, n).collect()]
+
+    assert first(1) == ["1"] and first(3) == ["1", "2", "3"] and first(0) == []
+    with pytest.raises(Exception, match="parsed"):
+        first(6)
+    whole = lines.where("line != 'broken'")
+    assert sampling.first_parsed(whole, parse, 50).count() == 5
+    assert sampling.first_parsed(whole.limit(0), parse, 5).count() == 0

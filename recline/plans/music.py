@@ -21,7 +21,7 @@ from recline.plans.inputs import Inputs
 from recline.plans.linkage import read_records, write_ingested
 from recline.session import cut_lineage, run_dir, stable_dir
 from recline.sources.lines import LINE_COLUMNS
-from recline.sources.tables import is_complete, write_json_lines, write_text_lines
+from recline.sources.tables import exists, is_complete, write_json_lines, write_text_lines
 from recline.sources.versioned import VersionedTable
 
 
@@ -54,6 +54,10 @@ def ingest_aliases(spark: SparkSession, folder: str, mode: str = LENIENT,
 
 # ---------------------------------------------------------------- prepared plays
 
+# The files of the plays and of the aliases as they were when a part was written.
+STATE = "plays string, aliases string"
+
+
 def prepared_table(spark: SparkSession, folder: str, path: str | None = None) -> VersionedTable:
     """The versioned prepared-play table of an input folder."""
     return VersionedTable(spark, path or stable_dir(spark, "prepared_plays", folder.rstrip("/")))
@@ -71,6 +75,20 @@ def _play_files(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file").agg(F.max("modified_at").alias("modified_at"), F.count(F.lit(1)).alias("lines"))
 
 
+def _write_prepared(inputs: Inputs, out: str, lines: DataFrame, state: tuple[str, str]) -> None:
+    """Write one part of the prepared table: its rows, quarantine, list of files and the state of the inputs."""
+    canonical = catalog.canonicalize(parsing.classify_plays(lines), inputs.resolved_aliases())
+    write_ingested(canonical, PLAY_COLUMNS, f"{out}/plays", LENIENT, "play", sort_by=["user_id", "artist_id"])
+    _play_files(lines).write.parquet(f"{out}/files")
+    inputs.spark.createDataFrame([state], STATE).coalesce(1).write.parquet(f"{out}/inputs")
+
+
+def _arrived_lines(spark: SparkSession, parts: list[str]) -> DataFrame | None:
+    """Lines that came to the table from elsewhere than the input folder, with their ``batch``; None without any."""
+    paths = [f"{part}/arrived" for part in parts if exists(spark, f"{part}/arrived")]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def prepare_plays(spark: SparkSession, folder: str, refresh: bool = False,
                   path: str | None = None) -> DataFrame:
     """The training table: lenient plays with aliases applied one hop.
@@ -80,6 +98,7 @@ def prepare_plays(spark: SparkSession, folder: str, refresh: bool = False,
     raw lines. Play files that arrived since are parsed alone and appended as a
     new part. Changed aliases concern rows already prepared, so they (like a
     changed or missing play file, or ``refresh=True``) trigger a new build.
+    Plays added by ``append_arrived_plays`` stay part of the table.
 
     A build writes the prepared rows together with the malformed play lines
     (one pass over the plays), the malformed alias lines and the list of its
@@ -89,35 +108,56 @@ def prepare_plays(spark: SparkSession, folder: str, refresh: bool = False,
     """
     table = prepared_table(spark, folder, path)
     inputs = Inputs(spark, folder)
-    now = {"plays": _input_state(spark, inputs.path("play_lines")),
-           "aliases": _input_state(spark, inputs.path("alias_lines"))}
-
-    def write(out: str, lines: DataFrame) -> None:
-        canonical = catalog.canonicalize(parsing.classify_plays(lines), inputs.resolved_aliases())
-        write_ingested(canonical, PLAY_COLUMNS, f"{out}/plays", LENIENT, "play", sort_by=["user_id", "artist_id"])
-        _play_files(lines).write.parquet(f"{out}/files")
-        spark.createDataFrame([(now["plays"], now["aliases"])], "plays string, aliases string") \
-            .coalesce(1).write.parquet(f"{out}/inputs")
+    now = (_input_state(spark, inputs.path("play_lines")), _input_state(spark, inputs.path("alias_lines")))
+    parts = table.current_parts()
+    arrived = _arrived_lines(spark, parts)
 
     def build(out: str) -> None:
-        write(out, inputs.play_lines())
+        lines = inputs.play_lines().select(*LINE_COLUMNS)
+        if arrived is not None:
+            arrived.write.parquet(f"{out}/arrived")
+            elsewhere = spark.read.parquet(f"{out}/arrived").join(lines.select("file").distinct(), "file", "left_anti")
+            lines = lines.unionByName(elsewhere.select(*LINE_COLUMNS))
+        _write_prepared(inputs, out, lines, now)
         parsing.quarantine_rows(parsing.classify_aliases(inputs.alias_lines())) \
             .write.mode("errorifexists").parquet(f"{out}/alias_quarantine")
 
-    parts = table.current_parts()
     if refresh or not parts:
         return _prepared_rows(spark, [table.build(build)])
-    then = spark.read.schema("plays string, aliases string").parquet(f"{parts[-1]}/inputs").first()
-    if then["aliases"] != now["aliases"]:
+    then = spark.read.schema(STATE).parquet(f"{parts[-1]}/inputs").first()
+    if then["aliases"] != now[1]:
         return _prepared_rows(spark, [table.build(build)])
-    if then["plays"] == now["plays"]:
+    if then["plays"] == now[0]:
         return _prepared_rows(spark, parts)
     known = spark.read.parquet(*[f"{p}/files" for p in parts])
     present = _play_files(inputs.play_lines())
-    if not known.join(present, known.columns, "left_anti").isEmpty():
+    own = known if arrived is None else known.join(arrived.select("file").distinct(), "file", "left_anti")
+    if not own.join(present, own.columns, "left_anti").isEmpty():
         return _prepared_rows(spark, [table.build(build)])
-    fresh = inputs.play_lines().join(known.select("file"), "file", "left_anti").select(*LINE_COLUMNS)
-    return _prepared_rows(spark, table.extend(lambda out: write(out, fresh)))
+    fresh = inputs.play_lines().join(known.select("file").distinct(), "file", "left_anti").select(*LINE_COLUMNS)
+    return _prepared_rows(spark, table.extend(lambda out: _write_prepared(inputs, out, fresh, now)))
+
+
+def append_arrived_plays(spark: SparkSession, folder: str, lines: DataFrame, batch: str,
+                         path: str | None = None) -> None:
+    """Add play lines from elsewhere than the input folder to its prepared table, as a part named ``batch``.
+
+    The lines are kept with the table, so later aliases reach them too. A batch
+    that the table already holds, also within a later build, is not added
+    again. The table must exist (``prepare_plays``) and have one writer at a time.
+    """
+    table = prepared_table(spark, folder, path)
+    parts = table.current_parts()
+    arrived = _arrived_lines(spark, parts)
+    if arrived is not None and not arrived.where(F.col("batch") == batch).isEmpty():
+        return
+    state = spark.read.schema(STATE).parquet(f"{parts[-1]}/inputs").first()
+
+    def write(out: str) -> None:
+        lines.select(*LINE_COLUMNS, F.lit(batch).alias("batch")).write.parquet(f"{out}/arrived")
+        _write_prepared(Inputs(spark, folder), out, spark.read.parquet(f"{out}/arrived").select(*LINE_COLUMNS), tuple(state))
+
+    table.extend(write)
 
 
 def _prepared_rows(spark: SparkSession, parts: list[str]) -> DataFrame:

@@ -41,7 +41,7 @@ def read_line_stream(spark: SparkSession, landing: str, files_per_batch: int | N
     return reader.parquet(landing)
 
 
-def _start(writer, trigger: str | None) -> StreamingQuery:
+def start(writer, trigger: str | None) -> StreamingQuery:
     if trigger in (None, "availableNow"):
         writer = writer.trigger(availableNow=True)
     else:
@@ -49,7 +49,7 @@ def _start(writer, trigger: str | None) -> StreamingQuery:
     return writer.start()
 
 
-def _finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
+def finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
     if trigger in (None, "availableNow"):
         query.awaitTermination()
         if query.exception() is not None:
@@ -71,7 +71,7 @@ def _typed_with_quarantine(classified: DataFrame, columns: list[str]) -> DataFra
 def _append_files(df: DataFrame, out: str, checkpoint: str, trigger: str | None) -> StreamingQuery:
     writer = df.writeStream.format("parquet").outputMode("append") \
         .option("checkpointLocation", checkpoint).partitionBy(PART).option("path", out)
-    return _finish(_start(writer, trigger), trigger)
+    return finish(start(writer, trigger), trigger)
 
 
 def stream_ingest_plays(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -135,7 +135,7 @@ def stream_profile_linkage(spark: SparkSession, landing: str, out: str, checkpoi
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish) \
         .option("checkpointLocation", checkpoint)
-    return _finish(_start(writer, trigger), trigger)
+    return finish(start(writer, trigger), trigger)
 
 
 def read_stream_profile(spark: SparkSession, out: str) -> DataFrame:
@@ -171,7 +171,7 @@ def stream_top_played(spark: SparkSession, landing: str, resolved_aliases: DataF
         log.write(epoch, _top_rows(canonical, k))
 
     writer = plays.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _finish(_start(writer, trigger), trigger)
+    return finish(start(writer, trigger), trigger)
 
 
 def _top_rows(plays: DataFrame, k: int) -> DataFrame:
@@ -207,7 +207,7 @@ def upsert_artist_names(spark: SparkSession, landing: str, out: str, checkpoint:
         log.write(epoch, first.select("artist_id", "w.name", "w.file", "w.line_no"))
 
     writer = lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _finish(_start(writer, trigger), trigger)
+    return finish(start(writer, trigger), trigger)
 
 
 def read_artist_names(spark: SparkSession, out: str) -> DataFrame:
@@ -234,7 +234,7 @@ def upsert_aliases(spark: SparkSession, landing: str, out: str, checkpoint: str,
         log.write(epoch, last.select("artist_id", "w.canonical_id", "w.file", "w.line_no"))
 
     writer = lines.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _finish(_start(writer, trigger), trigger)
+    return finish(start(writer, trigger), trigger)
 
 
 def read_aliases(spark: SparkSession, out: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from helpers import lines_df, plays_df
 from recline.operators import catalog, models
-from recline.operators.evaluation import discovery_auc
+from recline.operators.evaluation import auc_of_discoveries, discoveries, discovery_auc
 from recline.operators.similarity import similar_items
 from recline.plans import music
 
@@ -85,6 +85,21 @@ def test_ranking_quality_matches_all_pairs(spark, blocks):
     assert tuple(none) == (0, 0, None)
 
 
+def test_discoveries_written_once_measure_several_models(spark):
+    draw = np.random.default_rng(4)
+    artists = {k: v for k, v in enumerate(draw.normal(size=(300, 4)).astype(np.float32))}
+    artists[7] = artists[8] * np.float32(1 + 2e-7)  # closer than single precision tells apart
+    history = [(u, int(a), 1) for u in range(9) for a in draw.integers(0, 300, 20)]
+    later = [(u, int(a), 1) for u in range(9) for a in draw.integers(0, 300, 3 * u)] + [(1, 7, 1), (2, 8, 1)]
+    pairs = discoveries(plays_df(spark, history), plays_df(spark, later))
+    assert pairs[0].inputFiles() and pairs[1].inputFiles()  # read back, not derived from the plays each time
+    for _ in range(2):
+        users = dict(enumerate(draw.normal(size=(9, 4)).astype(np.float32)))
+        got = auc_of_discoveries(models.FactorModel("m", factors(spark, users), factors(spark, artists)), *pairs).first()
+        want = auc_by_hand(users, artists, {p[:2] for p in history}, {p[:2] for p in later})
+        assert (got["users"], got["hits"]) == want[:2] and abs(got["auc"] - want[2]) < 1e-9
+
+
 def write_plays(spark, folder, late):
     day = dt.datetime(2005, 5, 1, tzinfo=dt.timezone.utc)
     early = [("a.txt", f"{u} {a} {1 + u * a % 7}") for u in range(1, 16) for a in range(1, 25) if (u + a) % 3 == 0]

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import plays_df
 from recline.operators import ranking
+from recline.operators.best_products import candidates
 
 
 def factor_df(spark, ids, vecs):
@@ -79,3 +81,20 @@ def test_no_vectors_gives_no_rows(spark):
     one = factor_df(spark, [1], [[1.0, 2.0]])
     assert ranking.top_scored(empty, one, 3).count() == 0
     assert ranking.top_scored(one, empty, 3).count() == 0
+
+
+def test_few_artists_are_candidates_and_the_best_are_among_them(spark):
+    rng = np.random.default_rng(3)
+    users = dict(enumerate(rng.normal(size=(30, 3)).astype(np.float32)))
+    users[4] = np.zeros(3, np.float32)  # all artists tie
+    arts = dict(enumerate(rng.normal(size=(2000, 3)).astype(np.float32), 100))
+    heard = {(u, a) for u in (1, 2) for a in range(100, 2090)}  # more than the first look covers
+    sides = [factor_df(spark, side, side.values()).withColumn("id", F.col("id").cast("int")) for side in (users, arts)]
+    for known in (set(), heard):
+        exclude = spark.createDataFrame(sorted(known), "user_id int, artist_id int") if known else None
+        rows = candidates(*sides, 4, exclude, 8, 50, 7, probe_size=60).cache()
+        assert rows.where("user_id not in (1, 2, 4)").count() < 0.1 * 27 * len(arts)
+        table = {}
+        for r in ranking.rerank(rows, 4).orderBy("user_id", "rank").collect():
+            table.setdefault(r["user_id"], []).append(r["artist_id"])
+        assert table == brute_top(users, arts, 4, known)

@@ -45,6 +45,14 @@ def test_units_give_the_library_ids(path, texts, expected):
     assert [ids.tolist() for ids in UnitEncoder(path, most=20).encode(texts)] == expected
 
 
+def test_a_full_memory_keeps_the_units_met_first(path):
+    encoder = UnitEncoder(path, most=3)
+    text = "one two three four five six seven two three"
+    for _ in range(2):
+        assert encoder.encode([text])[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert list(encoder.spaced) == ["two", "three", "four"]
+
+
 @pytest.mark.parametrize("chunk", [7, 100, 1 << 15])
 def test_chunked_counts_are_those_of_the_whole_text(path, texts, expected, chunk):
     assert count_tokens_of(texts, Transducer(path), chunk) == [len(ids) for ids in expected]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from recline.operators.components import connected_components
 from recline.operators.parsing import N_SCORES
+from recline.session import cut_lineage
 
 BUCKETS = 256  # record contents are dealt to so many buckets; whole buckets are held out
 
@@ -89,7 +90,7 @@ def train_pair_classifier(pairs: DataFrame) -> PairClassifier:
     weight, so repetition costs nothing. Where one label only occurs (or there
     are no pairs), the model gives every pair the same chance.
     """
-    weighted = pairs.groupBy("scores", "matched").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    weighted = cut_lineage(pairs.groupBy("scores", "matched").agg(F.count(F.lit(1)).cast("double").alias("weight")))
     seen = {r["matched"]: r["n"] for r in weighted.groupBy("matched").agg(F.sum("weight").alias("n")).collect()}
     if len(seen) < 2:
         odds = (seen.get(True, 0.0) + 0.5) / (seen.get(False, 0.0) + 0.5)

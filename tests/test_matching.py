@@ -86,6 +86,12 @@ def test_pairs_are_told_apart(spark, medium):
     assert len(rows) == linkage.count_records(spark, medium).first()[0]
 
 
+def test_lines_are_parsed_once(spark, small, tmp_path):
+    scored = linkage.classify_pairs(spark, small, out=f"{tmp_path}/out")
+    assert scored.count() == spark.read.parquet(f"{tmp_path}/out/records").count() > 0
+    assert all("/out/records/" in file for file in scored.inputFiles())
+
+
 def test_repeated_records_stay_on_one_side_and_classifier_reloads(spark, tmp_path):
     draw = random.Random(3)
     rows = []

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from helpers import lines_df, plays_df
-from recline.operators import catalog, models
+from recline.operators import catalog, models, similarity
 from recline.operators.evaluation import auc_of_discoveries, discoveries, discovery_auc
 from recline.operators.similarity import similar_items
 from recline.plans import music
@@ -57,6 +58,14 @@ def test_index_of_many_cells_finds_nearly_all(spark, medium):
     assert recall >= 0.95 and all(len(v) == 10 for v in found.values())
 
 
+def test_cells_without_nearer_neighbours_are_left_out(spark):
+    batch = pd.DataFrame({"id": [1, 2], "unit": [[1.0, 0.0]] * 2, "cells": [[0, 1]] * 2, "distances": [[0.1, 1.3]] * 2,
+                          "least": [0.99, -1.0]})
+    visit = similarity._visit(spark.sparkContext.broadcast(np.array([0.2, 0.2])), 3)
+    rows = pd.concat(visit(iter([batch])))
+    assert [(r.cell, np.frombuffer(r.uids, np.int32).tolist()) for r in rows.itertuples()] == [(1, [2])]
+
+
 def auc_by_hand(users, artists, history, later):
     values, hits = [], 0
     for u, x in users.items():

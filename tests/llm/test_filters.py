@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 import re
 import time
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from recline.llm.secret_scan import scan_secrets
-from recline.llm.toxicity import labelled_sample
+from recline.llm.toxicity import TABLES, _calibrate, labelled_sample, train_toxicity
 from recline.llm.url_reputation import _levels, host_reputation, judge_urls
 
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -133,3 +136,19 @@ def test_labelled_documents_may_have_columns_of_the_same_names(spark):
     labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(40)], "doc_id long, toxic int")
     sample = labelled_sample(docs, labels)
     assert dict(zip(sample["doc_id"], sample["toxic"])) == {k: 1 - k % 2 for k in range(40)}
+
+
+def test_calibration_memory_does_not_grow_with_the_texts(spark):
+    docs = spark.createDataFrame([(k, "en", "good word" if k % 2 else "bad word") for k in range(80)],
+                                 "doc_id long, lang string, text string")
+    labels = docs.selectExpr("doc_id", "cast(1 - doc_id % 2 as int) as toxic")
+    sample = labelled_sample(docs, labels)
+    assert {len(words) for words in sample["words"]} == {2 * TABLES * 2}  # two bytes for each word and table
+    model = train_toxicity(sample)
+    words = [np.random.default_rng(k).integers(0, 1 << 16, (TABLES, 1000), np.uint16) for k in range(1000)]
+    toxic, langs = np.arange(1000) % 2 > 0, pd.Series(["en"] * 1000).to_numpy(dtype=object)
+    tracemalloc.start()
+    _calibrate(model, words, toxic, langs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6

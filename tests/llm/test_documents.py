@@ -9,7 +9,7 @@ import time
 import numpy as np
 import pytest
 
-from recline.llm.decontamination import STRIP, common_subsequence, drop_leaks, find_leaks
+from recline.llm.decontamination import STRIP, common_subsequence, drop_leaks, find_leaks, leak_finders
 from recline.llm.edit_fingerprints import fingerprint_texts, similar_documents
 from recline.llm.jaccard_join import (
     bits_apart, cells_of, drop_near_duplicates, jaccard_components, parity_bits, size_bands, sketch_keys,
@@ -195,6 +195,19 @@ def test_items_and_texts_of_any_length_are_searched(spark):
     assert [r["item_id"] for r in alone] == [6]
 
 
+def test_texts_searched_together_give_what_each_gives_alone(spark):
+    rng = random.Random(13)
+    items = [prose(rng, n) for n in (6, 20, 60)]
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    halves = [part for item in items for part in (prose(rng, 9) + item[:len(item) // 2], item[len(item) // 2:] + prose(rng, 9))]
+    texts = [None, "", *map(" ".join, halves), *(" ".join(prose(rng, n) + item) for n in (0, 7, 5000) for item in items), ""]
+    finder, = leak_finders(docs_of(spark, texts), benchmark)
+    together = list(finder.find(texts))
+    assert [list(found) for found in together] == [[]] * 8 + [[0], [1], [2]] * 3 + [[]]
+    alone = [next(finder.find([text])) for text in texts]
+    assert [{k: v[1:] for k, v in found.items()} for found in together] == [{k: v[1:] for k, v in found.items()} for found in alone]
+
+
 def test_common_subsequence_matches_the_textbook_recurrence():
     rng = np.random.default_rng(2)
     for _ in range(30):

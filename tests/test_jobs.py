@@ -63,3 +63,16 @@ def test_merge_profiles_is_associative(spark, small):
     for p in b:
         assert a[p]["count"] == b[p]["count"] and a[p]["min"] == b[p]["min"] and a[p]["max"] == b[p]["max"]
         assert a[p]["sum_squares"] == pytest.approx(b[p]["sum_squares"], rel=1e-12)
+
+
+def test_popular_artists_plays_are_named_without_sorting_them(spark, small):
+    conf = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, "-1")  # as for a name table too large to be sent to every task
+    try:
+        named = music.plays_with_artist_names(spark, small)
+        plan = named._jdf.queryExecution().executedPlan().toString()
+        assert named.count() == music.prepare_plays(spark, small).count()
+    finally:
+        spark.conf.set(conf, before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
